@@ -3,13 +3,14 @@ views named after the input tables.  The SQL restates each job's result in plain
 relational terms; tests run it in DuckDB and compare with the Spark jobs."""
 
 # Day files, typed feed rows, settled feed rows, table rows, and the per-day and
-# per-key sums of both sides, as common table expressions.
-RECONCILIATION_INPUTS_SQL = r"""
+# per-key sums of both sides, as common table expressions.  __FEED_FILES__ and
+# __SETTLED_DATA__ stand for the listing and the table (a name or a subquery).
+RECONCILIATION_INPUTS_TEMPLATE = r"""
 WITH listing AS (
   SELECT file_name, landed_at, header,
          CASE WHEN regexp_full_match(file_name, 'Sales_Out_[0-9]{6}\.csv')
               THEN substr(file_name, 11, 6) END AS token
-  FROM feed_files
+  FROM __FEED_FILES__
 ), listed AS (
   SELECT *, try_strptime('20' || token, '%Y%m%d')::DATE AS business_date FROM listing
 ), day_files AS (
@@ -37,7 +38,7 @@ WITH listing AS (
 ), tbl AS (
   SELECT settlement_date AS business_date, order_id, product_id,
          processed_quantity, processed_revenue, loaded_at
-  FROM settled_data WHERE settlement_date IS NOT NULL
+  FROM __SETTLED_DATA__ WHERE settlement_date IS NOT NULL
 ), src_day AS (
   SELECT business_date, count(*) AS settled_rows, sum(quantity) AS sv, sum(revenue) AS sr,
          count(*) FILTER (WHERE invalid) AS invalid_rows
@@ -109,3 +110,9 @@ WITH listing AS (
     ON s.business_date = t.business_date AND s.order_id = t.order_id AND s.product_id = t.product_id
 )
 """
+
+
+def reconciliation_sql(select: str, feed_files: str = "feed_files", settled_data: str = "settled_data") -> str:
+    """The input CTEs followed by ``select`` (which may start with more CTEs: ``, x AS (...)``)."""
+    head = RECONCILIATION_INPUTS_TEMPLATE.replace("__FEED_FILES__", feed_files).replace("__SETTLED_DATA__", settled_data)
+    return head + select

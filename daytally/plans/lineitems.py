@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from daytally.functions.measures import round_measure, variance
 from daytally.operators import totals as T
+from daytally.plans.base_sql import reconciliation_sql
 from daytally.plans.reconcile import reconciliation
 from daytally.spec import DEFAULT_SPEC, ReconSpec
 
@@ -125,3 +126,92 @@ def product_variance_rollup(spark: SparkSession, root: str, spec: ReconSpec = DE
         t = F.coalesce(F.col(f"t_{m.name}"), zero).cast(spec.output_type)
         cols += [s.alias(f"source_{m.name}"), t.alias(f"table_{m.name}"), variance(s, t, spec).alias(f"{m.name}_variance")]
     return agg.select("product_id", F.col("key_rows").cast("long"), F.col("unequal_rows").cast("long"), *cols)
+
+
+# Reference SQL (DuckDB) restating the jobs above over views of the input tables.
+SOURCE_KEY_TOTALS_SQL = reconciliation_sql("SELECT * FROM src_keys")
+
+TABLE_KEY_TOTALS_SQL = reconciliation_sql("SELECT * FROM tbl_keys")
+
+PAIRED_KEY_TOTALS_SQL = reconciliation_sql("SELECT * FROM paired")
+
+KEY_VALUE_MISMATCHES_SQL = reconciliation_sql("SELECT * FROM key_mismatches")
+
+SOURCE_ONLY_KEYS_SQL = reconciliation_sql(
+    """
+SELECT s.business_date, s.order_id, s.product_id, s.source_volume, s.source_revenue
+FROM avail_src s
+WHERE NOT EXISTS (SELECT 1 FROM tbl_keys t WHERE t.business_date = s.business_date
+                  AND t.order_id = s.order_id AND t.product_id = s.product_id)
+"""
+)
+
+TABLE_ONLY_KEYS_SQL = reconciliation_sql(
+    """
+SELECT t.business_date, t.order_id, t.product_id, t.table_volume, t.table_revenue
+FROM avail_tbl t
+WHERE NOT EXISTS (SELECT 1 FROM src_keys s WHERE t.business_date = s.business_date
+                  AND t.order_id = s.order_id AND t.product_id = s.product_id)
+"""
+)
+
+LINE_ITEM_DIFF_SQL = reconciliation_sql("SELECT * FROM line_items")
+
+DIFF_CLASS_COUNTS_SQL = reconciliation_sql(
+    """
+SELECT d.business_date, s.status,
+       count(l.diff_class) FILTER (WHERE l.diff_class = 'equal') AS equal_keys,
+       count(l.diff_class) FILTER (WHERE l.diff_class = 'value_mismatch') AS value_mismatch_keys,
+       count(l.diff_class) FILTER (WHERE l.diff_class = 'null_measure') AS null_measure_keys,
+       count(l.diff_class) FILTER (WHERE l.diff_class = 'source_only') AS source_only_keys,
+       count(l.diff_class) FILTER (WHERE l.diff_class = 'table_only') AS table_only_keys
+FROM available_days d JOIN summary s USING (business_date) LEFT JOIN line_items l USING (business_date)
+GROUP BY d.business_date, s.status
+"""
+)
+
+
+def _grain_sql(grain: str) -> str:
+    return reconciliation_sql(
+        f"""
+, sp AS (SELECT business_date, {grain} AS g, sum(quantity) AS sv, sum(revenue) AS sr FROM settled
+         WHERE business_date IN (SELECT business_date FROM available_days) GROUP BY business_date, {grain})
+, tp AS (SELECT business_date, {grain} AS g, sum(processed_quantity) AS tv, sum(processed_revenue) AS tr FROM tbl
+         WHERE business_date IN (SELECT business_date FROM available_days) GROUP BY business_date, {grain})
+, j AS (
+  SELECT coalesce(sp.business_date, tp.business_date) AS business_date, coalesce(sp.g, tp.g) AS g,
+         round(coalesce(sv, 0), 2) AS sv, round(coalesce(tv, 0), 2) AS tv,
+         round(coalesce(sr, 0), 2) AS sr, round(coalesce(tr, 0), 2) AS tr
+  FROM sp FULL JOIN tp ON sp.business_date = tp.business_date AND sp.g IS NOT DISTINCT FROM tp.g
+)
+SELECT business_date, g AS {grain},
+       CASE WHEN sv = tv AND sr = tr THEN 'match' ELSE 'mismatch' END AS status,
+       CAST(sv AS DECIMAL(38,2)) AS source_volume, CAST(tv AS DECIMAL(38,2)) AS table_volume,
+       CAST(sv - tv AS DECIMAL(38,2)) AS volume_variance,
+       CAST(sr AS DECIMAL(38,2)) AS source_revenue, CAST(tr AS DECIMAL(38,2)) AS table_revenue,
+       CAST(sr - tr AS DECIMAL(38,2)) AS revenue_variance
+FROM j
+"""
+    )
+
+
+PRODUCT_DAY_RECONCILIATION_SQL = _grain_sql("product_id")
+
+ORDER_DAY_RECONCILIATION_SQL = _grain_sql("order_id")
+
+PRODUCT_VARIANCE_ROLLUP_SQL = reconciliation_sql(
+    """
+, p AS (
+  SELECT product_id, count(*) AS key_rows, count(*) FILTER (WHERE diff_class <> 'equal') AS unequal_rows,
+         CAST(coalesce(sum(source_volume), 0) AS DECIMAL(38,2)) AS source_volume,
+         CAST(coalesce(sum(table_volume), 0) AS DECIMAL(38,2)) AS table_volume,
+         CAST(coalesce(sum(source_revenue), 0) AS DECIMAL(38,2)) AS source_revenue,
+         CAST(coalesce(sum(table_revenue), 0) AS DECIMAL(38,2)) AS table_revenue
+  FROM line_items GROUP BY product_id
+)
+SELECT product_id, key_rows, unequal_rows, source_volume, table_volume,
+       CAST(source_volume - table_volume AS DECIMAL(38,2)) AS volume_variance,
+       source_revenue, table_revenue, CAST(source_revenue - table_revenue AS DECIMAL(38,2)) AS revenue_variance
+FROM p
+"""
+)

@@ -13,6 +13,7 @@ from daytally.functions.render import markdown_report, result_json
 from daytally.operators import totals as T
 from daytally.operators.nest import nest_details
 from daytally.operators.reconcile import Reconciliation
+from daytally.plans.base_sql import reconciliation_sql
 from daytally.sources import feed as S
 from daytally.sources.tables import SourceTables
 from daytally.spec import DEFAULT_SPEC, ReconSpec
@@ -168,3 +169,93 @@ def verdict_changes_after_late_loads(spark: SparkSession, root: str, spec: Recon
         F.coalesce(F.col("late_rows"), F.lit(0)).cast("long").alias("late_rows"),
     )
     return out.where(F.col("status_at_cutoff") != F.col("final_status"))
+
+
+# Reference SQL (DuckDB) restating the jobs above over views of the input tables.
+RECONCILE_ALL_DAYS_SQL = reconciliation_sql("SELECT * FROM summary")
+
+SOURCE_DAY_TOTALS_SQL = reconciliation_sql(
+    """
+SELECT d.business_date, coalesce(a.settled_rows, 0) AS settled_rows,
+       CAST(round(coalesce(a.sv, 0), 2) AS DECIMAL(38,2)) AS source_volume,
+       CAST(round(coalesce(a.sr, 0), 2) AS DECIMAL(38,2)) AS source_revenue,
+       coalesce(a.invalid_rows, 0) AS invalid_rows
+FROM available_days d LEFT JOIN src_day a USING (business_date)
+"""
+)
+
+TABLE_DAY_TOTALS_SQL = reconciliation_sql(
+    """
+SELECT business_date, row_count,
+       CAST(round(coalesce(tv, 0), 2) AS DECIMAL(38,2)) AS table_volume,
+       CAST(round(coalesce(tr, 0), 2) AS DECIMAL(38,2)) AS table_revenue
+FROM tbl_day
+"""
+)
+
+SOURCE_AVAILABILITY_SQL = reconciliation_sql(
+    """
+, days AS (SELECT business_date FROM day_files UNION SELECT business_date FROM tbl_day)
+, counts AS (SELECT file_name, count(*) AS n FROM sales_feed GROUP BY file_name)
+, states AS (
+  SELECT d.business_date, f.landed_at,
+         CASE WHEN f.file_name IS NULL THEN 'missing'
+              WHEN f.header IS NULL THEN 'zero_bytes'
+              WHEN coalesce(c.n, 0) = 0 THEN 'header_only'
+              ELSE 'present' END AS file_state
+  FROM days d LEFT JOIN day_files f USING (business_date) LEFT JOIN counts c ON c.file_name = f.file_name
+)
+SELECT business_date, 'Sales_Out_' || strftime(business_date, '%y%m%d') || '.csv' AS file_name,
+       file_state, file_state IN ('present', 'header_only') AS available, landed_at
+FROM states
+"""
+)
+
+MISMATCH_DETAILS_ALL_DAYS_SQL = reconciliation_sql("SELECT * FROM details")
+
+NESTED_MISMATCH_LISTS_SQL = reconciliation_sql(
+    """
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY business_date ORDER BY order_id, product_id) AS rk FROM details
+), lists AS (
+  SELECT business_date,
+         list(struct_pack(order_id, product_id, source_volume, table_volume, source_revenue, table_revenue)
+              ORDER BY order_id, product_id) FILTER (WHERE rk <= 1000) AS details,
+         count(*) AS detail_count
+  FROM ranked GROUP BY business_date
+)
+SELECT s.business_date, coalesce(l.detail_count, 0) AS detail_count,
+       coalesce(l.detail_count, 0) > 1000 AS truncated,
+       coalesce(l.details, []) AS details
+FROM summary s LEFT JOIN lists l USING (business_date)
+WHERE s.status = 'mismatch'
+"""
+)
+
+RECONCILE_AS_OF_SQL = reconciliation_sql(
+    "SELECT * FROM summary",
+    feed_files="(SELECT * FROM feed_files WHERE landed_at <= TIMESTAMPTZ '2024-03-31 23:59:59.999999+00')",
+    settled_data="(SELECT * FROM settled_data WHERE loaded_at <= TIMESTAMPTZ '2024-03-31 23:59:59.999999+00')",
+)
+
+VERDICT_CHANGES_AFTER_LATE_LOADS_SQL = reconciliation_sql(
+    """
+, cut AS (SELECT business_date, landed_at + INTERVAL 24 HOUR AS cutoff FROM day_files WHERE available)
+, early AS (
+  SELECT c.business_date, c.cutoff,
+         sum(t.processed_quantity) FILTER (WHERE t.loaded_at <= c.cutoff) AS ev,
+         sum(t.processed_revenue) FILTER (WHERE t.loaded_at <= c.cutoff) AS er,
+         count(t.business_date) FILTER (WHERE t.loaded_at > c.cutoff) AS late_rows
+  FROM cut c LEFT JOIN tbl t USING (business_date)
+  GROUP BY c.business_date, c.cutoff
+), both_runs AS (
+  SELECT e.business_date, e.cutoff,
+         CASE WHEN round(coalesce(a.sv, 0), 2) = round(coalesce(e.ev, 0), 2)
+               AND round(coalesce(a.sr, 0), 2) = round(coalesce(e.er, 0), 2)
+              THEN 'match' ELSE 'mismatch' END AS status_at_cutoff,
+         s.status AS final_status, e.late_rows
+  FROM early e LEFT JOIN src_day a USING (business_date) JOIN summary s USING (business_date)
+)
+SELECT * FROM both_runs WHERE status_at_cutoff <> final_status
+"""
+)
