@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from daytally.plans.base_sql import reconciliation_sql
 from daytally.plans.reconcile import reconciliation
 from daytally.spec import DEFAULT_SPEC, ReconSpec
 
@@ -259,3 +260,138 @@ def non_settled_in_table(spark: SparkSession, root: str, spec: ReconSpec = DEFAU
     )
     tbl = _one_sided(r.line_items, "table_only", spec).select("business_date", *keys, "table_volume", "table_revenue")
     return tbl.join(others, ["business_date", *keys], "inner")
+
+
+# Reference SQL (DuckDB) restating the jobs above over views of the input tables.
+MONTHLY_RECON_SCORECARD_SQL = reconciliation_sql(
+    """
+SELECT date_trunc('month', business_date)::DATE AS month_start, count(*) AS days,
+       count(*) FILTER (WHERE status = 'match') AS match_days,
+       count(*) FILTER (WHERE status = 'mismatch') AS mismatch_days,
+       count(*) FILTER (WHERE status = 'error') AS error_days,
+       CAST(coalesce(sum(volume_variance) FILTER (WHERE status <> 'error'), 0) AS DECIMAL(38,2)) AS net_volume_variance,
+       CAST(coalesce(sum(revenue_variance) FILTER (WHERE status <> 'error'), 0) AS DECIMAL(38,2)) AS net_revenue_variance,
+       CAST(coalesce(sum(abs(revenue_variance)) FILTER (WHERE status <> 'error'), 0) AS DECIMAL(38,2)) AS abs_revenue_variance
+FROM summary GROUP BY 1
+"""
+)
+
+TOP_VARIANCE_DAYS_SQL = reconciliation_sql(
+    """
+, r AS (
+  SELECT CAST(row_number() OVER (ORDER BY abs(revenue_variance) DESC, abs(volume_variance) DESC, business_date) AS INTEGER) AS rank,
+         business_date, revenue_variance, volume_variance
+  FROM summary WHERE status = 'mismatch'
+)
+SELECT * FROM r WHERE rank <= 20
+"""
+)
+
+TOP_REVENUE_VARIANCE_KEYS_SQL = reconciliation_sql(
+    """
+, r AS (
+  SELECT CAST(row_number() OVER (ORDER BY abs(revenue_variance) DESC, business_date,
+              order_id ASC NULLS LAST, product_id ASC NULLS LAST, diff_class) AS INTEGER) AS rank,
+         business_date, order_id, product_id, diff_class, source_revenue, table_revenue, revenue_variance
+  FROM line_items WHERE revenue_variance IS NOT NULL
+)
+SELECT * FROM r WHERE rank <= 100
+"""
+)
+
+MISMATCH_STREAKS_SQL = reconciliation_sql(
+    """
+, m AS (
+  SELECT business_date, revenue_variance,
+         business_date - CAST(row_number() OVER (ORDER BY business_date) AS INTEGER) AS island
+  FROM summary WHERE status = 'mismatch'
+)
+SELECT min(business_date) AS start_date, max(business_date) AS end_date, count(*) AS days,
+       CAST(sum(revenue_variance) AS DECIMAL(38,2)) AS revenue_variance
+FROM m GROUP BY island
+"""
+)
+
+HIDDEN_OFFSET_DAYS_SQL = reconciliation_sql(
+    """
+SELECT l.business_date,
+       count(*) FILTER (WHERE diff_class = 'value_mismatch') AS value_mismatch_keys,
+       count(*) FILTER (WHERE diff_class = 'null_measure') AS null_measure_keys,
+       count(*) FILTER (WHERE diff_class = 'source_only') AS source_only_keys,
+       count(*) FILTER (WHERE diff_class = 'table_only') AS table_only_keys,
+       CAST(coalesce(sum(abs(l.revenue_variance)), 0) AS DECIMAL(38,2)) AS abs_revenue_difference
+FROM line_items l JOIN summary s USING (business_date)
+WHERE s.status = 'match' AND l.diff_class <> 'equal'
+GROUP BY l.business_date
+"""
+)
+
+UNEXPLAINED_MISMATCH_DAYS_SQL = reconciliation_sql(
+    """
+SELECT s.business_date,
+       count(l.diff_class) FILTER (WHERE l.diff_class = 'source_only') AS source_only_keys,
+       count(l.diff_class) FILTER (WHERE l.diff_class = 'table_only') AS table_only_keys,
+       count(l.diff_class) FILTER (WHERE l.diff_class = 'null_measure') AS null_measure_keys,
+       s.invalid_rows, s.volume_variance, s.revenue_variance
+FROM summary s LEFT JOIN line_items l USING (business_date)
+WHERE s.status = 'mismatch' AND s.business_date NOT IN (SELECT business_date FROM details)
+GROUP BY s.business_date, s.invalid_rows, s.volume_variance, s.revenue_variance
+"""
+)
+
+ROLLING_VARIANCE_7D_SQL = reconciliation_sql(
+    """
+SELECT a.business_date,
+       CAST(coalesce(sum(b.revenue_variance) FILTER (WHERE b.status <> 'error'), 0) AS DECIMAL(38,2)) AS revenue_variance_7d,
+       count(*) FILTER (WHERE b.status = 'mismatch') AS mismatch_days_7d,
+       count(*) FILTER (WHERE b.status = 'error') AS error_days_7d
+FROM summary a JOIN summary b ON b.business_date BETWEEN a.business_date - 6 AND a.business_date
+GROUP BY a.business_date
+"""
+)
+
+CROSS_DAY_KEY_MATCHES_SQL = reconciliation_sql(
+    """
+SELECT s.order_id, s.product_id, s.business_date AS source_date, t.business_date AS table_date,
+       CAST(t.business_date - s.business_date AS INTEGER) AS day_shift,
+       s.source_volume, t.table_volume, s.source_revenue, t.table_revenue,
+       coalesce(s.source_volume = t.table_volume AND s.source_revenue = t.table_revenue, false) AS same_values
+FROM line_items s JOIN line_items t
+  ON s.order_id = t.order_id AND s.product_id = t.product_id
+ AND abs(t.business_date - s.business_date) = 1
+WHERE s.diff_class = 'source_only' AND t.diff_class = 'table_only'
+"""
+)
+
+NEAR_MISS_KEYS_SQL = reconciliation_sql(
+    r"""
+, one_sided AS (
+  SELECT *, CASE WHEN regexp_full_match(order_id, '0+') THEN '0' ELSE regexp_replace(order_id, '^0+', '') END AS o,
+         upper(regexp_replace(product_id, '^\s+|\s+$', '', 'g')) AS p
+  FROM line_items WHERE order_id IS NOT NULL AND product_id IS NOT NULL
+)
+SELECT s.business_date, s.order_id AS source_order_id, s.product_id AS source_product_id,
+       t.order_id AS table_order_id, t.product_id AS table_product_id,
+       s.source_revenue, t.table_revenue,
+       coalesce(s.source_volume = t.table_volume AND s.source_revenue = t.table_revenue, false) AS same_values
+FROM one_sided s JOIN one_sided t ON s.business_date = t.business_date AND s.o = t.o AND s.p = t.p
+WHERE s.diff_class = 'source_only' AND t.diff_class = 'table_only'
+  AND (s.order_id <> t.order_id OR s.product_id <> t.product_id)
+"""
+)
+
+NON_SETTLED_IN_TABLE_SQL = reconciliation_sql(
+    """
+, others AS (
+  SELECT business_date, order_id, product_id,
+         list_sort(list_distinct(list(transaction_status))) AS feed_statuses,
+         bool_or(transaction_status IS NULL) AS has_null_status
+  FROM feed WHERE transaction_status IS NULL OR transaction_status <> 'settled'
+  GROUP BY business_date, order_id, product_id
+)
+SELECT l.business_date, l.order_id, l.product_id, l.table_volume, l.table_revenue, o.feed_statuses, o.has_null_status
+FROM line_items l JOIN others o
+  ON l.business_date = o.business_date AND l.order_id = o.order_id AND l.product_id = o.product_id
+WHERE l.diff_class = 'table_only'
+"""
+)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from daytally.functions.dates import hours_after_day_end, utc_date
 from daytally.functions.measures import parse_measure, round_measure
+from daytally.plans.base_sql import reconciliation_sql
 from daytally.sources import feed as S
 from daytally.sources.tables import SourceTables
 from daytally.spec import DEFAULT_SPEC, ReconSpec
@@ -218,3 +219,139 @@ __all__ = [
     "file_landing_lag",
     "feed_file_profile",
 ]
+
+
+# Reference SQL (DuckDB) restating the jobs above over views of the input tables.
+PARSE_FEED_TOKENS_SQL = r"""
+WITH t AS (
+  SELECT file_name, CASE WHEN regexp_full_match(file_name, 'Sales_Out_[0-9]{6}\.csv')
+                         THEN substr(file_name, 11, 6) END AS token
+  FROM feed_files
+)
+SELECT file_name, token, try_strptime('20' || token, '%Y%m%d')::DATE AS business_date,
+       try_strptime('20' || token, '%Y%m%d') IS NOT NULL AS is_day_file
+FROM t
+"""
+
+LOAD_DAILY_FEED_SQL = reconciliation_sql(
+    """
+SELECT business_date, file_name, line_no, order_id, product_id, transaction_status, quantity, revenue, invalid
+FROM feed
+"""
+)
+
+SETTLED_FEED_ROWS_SQL = reconciliation_sql(
+    "SELECT business_date, file_name, line_no, order_id, product_id, quantity, revenue, invalid FROM settled"
+)
+
+FEED_HEADER_CHECK_SQL = """
+WITH h AS (
+  SELECT file_name, header, string_split(header, ',') AS names,
+         ['order_id', 'product_id', 'transaction_status', 'quantity', 'revenue'] AS req
+  FROM feed_files WHERE header IS NOT NULL
+)
+SELECT file_name, header,
+       list_filter(req, lambda x: NOT list_contains(names, x)) AS missing_columns,
+       list_filter(names, lambda x: NOT list_contains(req, x)) AS extra_columns,
+       list_filter(names, lambda x: list_contains(req, x)) <> list_filter(req, lambda x: list_contains(names, x)) AS reordered,
+       header = 'order_id,product_id,transaction_status,quantity,revenue' AS canonical
+FROM h
+"""
+
+TABLE_PERIOD_SLICE_SQL = """
+SELECT * FROM settled_data WHERE settlement_date BETWEEN DATE '2024-05-01' AND DATE '2024-05-31'
+"""
+
+INVALID_MEASURE_ROWS_SQL = reconciliation_sql(
+    """
+, flagged AS (
+  SELECT business_date, file_name, line_no, transaction_status, quantity_text, revenue_text,
+         quantity_text IS NOT NULL AND quantity IS NULL AS bad_quantity,
+         revenue_text IS NOT NULL AND revenue IS NULL AS bad_revenue
+  FROM feed
+)
+SELECT * FROM flagged WHERE bad_quantity OR bad_revenue
+"""
+)
+
+_NEAR_SETTLED = (
+    "(transaction_status <> 'settled' AND "
+    "lower(regexp_replace(transaction_status, '^[ \\t]+|[ \\t]+$', '', 'g')) = 'settled')"
+)
+
+FEED_STATUS_PROFILE_SQL = reconciliation_sql(
+    f"""
+SELECT transaction_status, count(*) AS row_count,
+       coalesce(transaction_status = 'settled', false) AS is_settled,
+       coalesce({_NEAR_SETTLED}, false) AS near_settled,
+       CAST(round(sum(coalesce(revenue, 0)), 2) AS DECIMAL(38,2)) AS revenue
+FROM feed GROUP BY transaction_status
+"""
+)
+
+STATUS_VARIANT_IMPACT_SQL = reconciliation_sql(
+    f"""
+SELECT business_date, count(*) AS row_count,
+       CAST(round(sum(coalesce(quantity, 0)), 2) AS DECIMAL(38,2)) AS volume,
+       CAST(round(sum(coalesce(revenue, 0)), 2) AS DECIMAL(38,2)) AS revenue
+FROM feed WHERE {_NEAR_SETTLED}
+GROUP BY business_date
+"""
+)
+
+FEED_REPEATED_ROWS_SQL = reconciliation_sql(
+    """
+SELECT file_name, order_id, product_id, transaction_status, quantity_text AS quantity, revenue_text AS revenue,
+       count(*) AS copies, min(line_no) AS first_line
+FROM feed
+GROUP BY file_name, order_id, product_id, transaction_status, quantity_text, revenue_text, memo
+HAVING count(*) >= 2
+"""
+)
+
+TABLE_REPEATED_LOADS_SQL = """
+SELECT settlement_date, order_id, product_id, processed_quantity, processed_revenue,
+       count(*) AS copies, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+FROM settled_data
+GROUP BY settlement_date, order_id, product_id, processed_quantity, processed_revenue
+HAVING count(*) >= 2
+"""
+
+STRAY_FEED_FILES_SQL = reconciliation_sql(
+    """
+, counts AS (SELECT file_name, count(*) AS n FROM sales_feed GROUP BY file_name)
+SELECT l.file_name, l.landed_at, l.header, coalesce(c.n, 0) AS row_count
+FROM listed l LEFT JOIN counts c USING (file_name)
+WHERE l.business_date IS NULL
+"""
+)
+
+FILE_LANDING_LAG_SQL = reconciliation_sql(
+    """
+SELECT business_date, file_name, landed_at,
+       (epoch_us(landed_at) - epoch_us(CAST(business_date + 1 AS TIMESTAMP))) / 3600000000.0 AS lag_hours,
+       CAST(CAST(landed_at AS DATE) - business_date AS INTEGER) AS lag_days
+FROM day_files
+"""
+)
+
+FEED_FILE_PROFILE_SQL = reconciliation_sql(
+    """
+, per_file AS (
+  SELECT file_name, count(*) AS row_count,
+         count(*) FILTER (WHERE transaction_status = 'settled') AS settled_rows,
+         count(*) FILTER (WHERE invalid) AS invalid_rows,
+         count(*) FILTER (WHERE order_id IS NULL OR product_id IS NULL) AS null_key_rows,
+         count(DISTINCT order_id) AS distinct_orders
+  FROM feed GROUP BY file_name
+)
+SELECT d.business_date, d.file_name,
+       coalesce(p.row_count, 0) AS row_count, coalesce(p.settled_rows, 0) AS settled_rows,
+       coalesce(p.invalid_rows, 0) AS invalid_rows, coalesce(p.null_key_rows, 0) AS null_key_rows,
+       coalesce(p.distinct_orders, 0) AS distinct_orders,
+       len(list_filter(string_split(d.header, ','), lambda x: x NOT IN
+           ('order_id', 'product_id', 'transaction_status', 'quantity', 'revenue'))) > 0 AS extra_columns
+FROM day_files d LEFT JOIN per_file p USING (file_name)
+WHERE d.available
+"""
+)
