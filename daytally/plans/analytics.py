@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from daytally.operators.graph import connected_components
 from daytally.plans.base_sql import reconciliation_sql
 from daytally.plans.reconcile import reconciliation
 from daytally.spec import DEFAULT_SPEC, ReconSpec
@@ -395,3 +396,43 @@ FROM line_items l JOIN others o
 WHERE l.diff_class = 'table_only'
 """
 )
+
+
+def day_offset_edges(line_items: DataFrame, spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:
+    """Edges between days that one key moves between: source-only on one day and
+    table-only on another.
+
+    For one key, every source-only day is linked to every table-only day other than
+    itself, and these links make all the key's days one connected set as soon as the
+    key has both kinds and two distinct days.  So each such key links its days to
+    its earliest day (a star) instead of emitting every pair.
+    """
+    keys = list(spec.key_columns)
+    one = line_items.where(F.col("diff_class").isin("source_only", "table_only"))
+    for k in keys:
+        one = one.where(F.col(k).isNotNull())
+    one = one.select(*keys, "business_date", (F.col("diff_class") == "source_only").alias("_s"))
+    per_key = one.groupBy(*keys).agg(
+        F.min("business_date").alias("_root"),
+        F.max("business_date").alias("_last"),
+        F.max(F.col("_s").cast("int")).alias("_has_s"),
+        F.max((~F.col("_s")).cast("int")).alias("_has_t"),
+    )
+    linked = per_key.where((F.col("_has_s") == 1) & (F.col("_has_t") == 1) & (F.col("_root") != F.col("_last")))
+    return (
+        one.join(linked, keys)
+        .where(F.col("business_date") != F.col("_root"))
+        .select(F.col("_root").alias("src"), F.col("business_date").alias("dst"))
+        .distinct()
+    )
+
+
+def day_offset_clusters(spark: SparkSession, root: str, spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:
+    """Days linked by keys that are one-sided on both, grouped into clusters so
+    offsetting misplacements are reviewed together."""
+    li = reconciliation(spark, root, spec).line_items
+    comps = connected_components(day_offset_edges(li, spec))
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("days"))
+    return comps.join(sizes, "component").select(
+        F.col("node").alias("business_date"), F.col("component").alias("cluster_id"), F.col("days").cast("long")
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from daytally.functions.render import markdown_report
 from daytally.functions.requests import tool_args_date, with_request_date
+from daytally.operators.lineage import materialize
 from daytally.operators.nest import nest_details
 from daytally.operators.reconcile import Reconciliation
 from daytally.sources.tables import SourceTables
@@ -16,13 +17,14 @@ from daytally.spec import DEFAULT_SPEC, ReconSpec
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """The log is written at least once: repeated rows of a request are identical, so
-    one row per ``request_id`` is kept."""
-    return requests.dropDuplicates(["request_id"])
+    a plain ``distinct`` keeps one row per ``request_id`` (a hash aggregation on the
+    row, with partial de-duplication before the shuffle)."""
+    return requests.distinct()
 
 
 def resolve_dates(requests: DataFrame) -> DataFrame:
     """``request_id, request, form, business_date`` for each distinct request."""
-    reqs = distinct_requests(requests).select("request_id", "request", "asked_at")
+    reqs = distinct_requests(requests.select("request_id", "request", "asked_at"))
     return with_request_date(reqs)
 
 
@@ -38,7 +40,9 @@ def answer(requests: DataFrame, sales_feed: DataFrame, feed_files: DataFrame, se
     prunes both inputs to those days; answers are joined back to the requests.
     """
     resolved = resolve_dates(requests)
-    days = resolved.select("business_date").where(F.col("business_date").isNotNull()).distinct()
+    # The distinct requested days are few (bounded by the calendar); storing them once
+    # lets every branch of the plan prune its scan by them without re-resolving the log.
+    days = materialize(resolved.select("business_date").where(F.col("business_date").isNotNull()).distinct())
     r = Reconciliation(sales_feed, feed_files, settled_data, spec, days=days)
     nested = nest_details(r.details, r.mismatch_days, spec)
     results = r.summary_via_keys.join(nested, "business_date", "left")
@@ -66,7 +70,9 @@ def request_date_agreement(spark: SparkSession, root: str) -> DataFrame:
     """The day the assistant's model passed to the tool against the day the fixed rules
     find in the request text."""
     t = SourceTables.from_folder(spark, root)
-    reqs = distinct_requests(t.recon_requests).where(F.col("tool_args").isNotNull())
+    reqs = distinct_requests(t.recon_requests.select("request_id", "request", "asked_at", "tool_args")).where(
+        F.col("tool_args").isNotNull()
+    )
     out = with_request_date(reqs).select(
         "request_id",
         F.col("business_date").alias("rule_date"),
