@@ -70,15 +70,24 @@ def result_json(spec: ReconSpec = DEFAULT_SPEC) -> Column:
     )
 
 
-def markdown_report(spec: ReconSpec = DEFAULT_SPEC) -> Column:
-    """A short Markdown report over the same columns as :func:`result_json`, with
-    ``business_date`` for the title."""
-    day = F.coalesce(F.date_format("business_date", "MMMM d, yyyy"), F.lit("the requested day"))
-    error = F.concat(
+def _title_day() -> Column:
+    return F.coalesce(F.date_format("business_date", "MMMM d, yyyy"), F.lit("the requested day"))
+
+
+def not_arrived_report() -> Column:
+    """Markdown for a day whose source file has not arrived (or no real day was asked)."""
+    return F.concat(
         F.lit("The daily CSV source file for "),
-        day,
+        _title_day(),
         F.lit(" has not been dropped into the landing folder yet, so the day cannot be reconciled."),
     )
+
+
+def markdown_report(spec: ReconSpec = DEFAULT_SPEC) -> Column:
+    """A short Markdown report over the same columns as :func:`result_json`, with
+    ``business_date`` for the title."""
+    day = _title_day()
+    error = not_arrived_report()
     match = F.concat(F.lit("All settled transactions match for "), day, F.lit("."))
     rows = F.array_join(
         F.transform(

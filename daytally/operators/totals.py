@@ -126,22 +126,31 @@ SUMMARY_COLUMNS = (
 )
 
 
+def summary_columns(available, spec: ReconSpec = DEFAULT_SPEC) -> list[Column]:
+    """Verdict, rounded totals, variances and invalid rows over exact day sums
+    (``src_*``, ``tbl_*``, ``src_invalid``); on an unavailable day every number is
+    NULL, as the day could not be read."""
+    cols = [F.col("business_date"), F.lit(None)]
+    equal = F.lit(True)
+    numbers = []
+    for m in spec.measures:
+        s = round_measure(zero_if_empty(f"src_{m.name}", spec), spec)
+        t = round_measure(zero_if_empty(f"tbl_{m.name}", spec), spec)
+        equal = equal & (s == t)
+        numbers += [
+            F.when(available, s).alias(f"source_{m.name}"),
+            F.when(available, t).alias(f"table_{m.name}"),
+            F.when(available, variance(s, t, spec)).alias(f"{m.name}_variance"),
+        ]
+    status = F.when(~available, "error").when(equal, "match").otherwise("mismatch").alias("status")
+    invalid = F.when(available, F.coalesce(F.col("src_invalid"), F.lit(0)).cast("long")).alias("invalid_rows")
+    return [cols[0], status, *numbers, invalid]
+
+
 def summarize(days: DataFrame, source_day: DataFrame, table_day: DataFrame, spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:
     """Verdict, rounded totals and signed variances per day in ``days``.
 
     ``days`` has ``business_date, available``; the day sums have ``src_*``/``tbl_*``.
-    On an unavailable day every number is NULL, as the day could not be read.
     """
     j = days.join(source_day, "business_date", "left").join(table_day, "business_date", "left")
-    j = j.select("business_date", "available", "src_invalid", *rounded_source(spec), *rounded_table(spec, keep_null=False))
-    ok = F.col("available")
-    cols = [F.col("business_date"), verdict(ok, spec).alias("status")]
-    for m in spec.measures:
-        s, t = F.col(f"source_{m.name}"), F.col(f"table_{m.name}")
-        cols += [
-            F.when(ok, s).alias(f"source_{m.name}"),
-            F.when(ok, t).alias(f"table_{m.name}"),
-            F.when(ok, variance(s, t, spec)).alias(f"{m.name}_variance"),
-        ]
-    cols.append(F.when(ok, F.coalesce(F.col("src_invalid"), F.lit(0)).cast("long")).alias("invalid_rows"))
-    return j.select(*cols)
+    return j.select(*summary_columns(F.col("available"), spec))

@@ -12,8 +12,10 @@ from daytally.functions.measures import round_measure, zero_if_empty
 from daytally.functions.render import markdown_report, result_json
 from daytally.operators import totals as T
 from daytally.operators.nest import nest_details
+from daytally.operators.lineage import materialize
 from daytally.operators.reconcile import Reconciliation
 from daytally.plans.base_sql import reconciliation_sql
+from daytally.sinks.results import ResultsTable, scratch_folder
 from daytally.sources import feed as S
 from daytally.sources.tables import SourceTables
 from daytally.spec import DEFAULT_SPEC, ReconSpec
@@ -259,3 +261,58 @@ VERDICT_CHANGES_AFTER_LATE_LOADS_SQL = reconciliation_sql(
 SELECT * FROM both_runs WHERE status_at_cutoff <> final_status
 """
 )
+
+
+def touched_days(t: SourceTables, since: _dt.datetime, spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:
+    """Days whose day file landed after ``since`` or that got table rows loaded after it."""
+    files = S.listed_days(t.feed_files.where(F.col("landed_at") > _ts(since)), spec).select("business_date")
+    rows = (
+        t.settled_data.where(F.col(spec.table_loaded_column) > _ts(since))
+        .select(F.to_date(F.col(spec.table_date_column)).alias("business_date"))
+        .where(F.col("business_date").isNotNull())
+    )
+    return files.unionByName(rows).distinct()
+
+
+def refresh_results(
+    results: ResultsTable, t: SourceTables, since: _dt.datetime, spec: ReconSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """Recompute only the days touched since the last run and merge them into
+    ``results``; untouched days keep their stored rows.  Returns the touched days.
+
+    The touched days are stored first, so the recomputation and the merge read the
+    same set even if new rows arrive meanwhile, and a re-run after a stop rewrites
+    the same partitions.
+    """
+    days = materialize(touched_days(t, since, spec))
+    fresh = Reconciliation(t.sales_feed, t.feed_files, t.settled_data, spec, days=days).summary
+    results.upsert(fresh)
+    return days
+
+
+def incremental_reconciliation(
+    spark: SparkSession,
+    root: str,
+    since: _dt.datetime = _dt.datetime(2024, 6, 30, tzinfo=_dt.timezone.utc),
+    spec: ReconSpec = DEFAULT_SPEC,
+) -> DataFrame:
+    """The results table after an incremental run.
+
+    The table first holds the results as they stood at ``since`` (files and rows
+    landed or loaded by then).  The run then recomputes the days touched by later
+    files or late loads and merges them in; ``updated`` marks those days.
+    """
+    t = SourceTables.from_folder(spark, root)
+    results = ResultsTable(spark, scratch_folder(spark, "recon-results"))
+    results.upsert(as_of_summary(t, since, spec))
+    days = refresh_results(results, t, since, spec)
+    return results.read().join(days.withColumn("updated", F.lit(True)), "business_date", "left").select(
+        *T.SUMMARY_COLUMNS, F.coalesce(F.col("updated"), F.lit(False)).alias("updated")
+    )
+
+
+def write_reconciliation(spark: SparkSession, root: str, results_path: str, spec: ReconSpec = DEFAULT_SPEC) -> ResultsTable:
+    """Reconcile every day and store the rows in a day-keyed results table."""
+    results = ResultsTable(spark, results_path)
+    results.upsert(reconcile_all_days(spark, root, spec))
+    return results

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.functions.render import markdown_report
+from daytally.functions.render import markdown_report, not_arrived_report
 from daytally.functions.requests import tool_args_date, with_request_date
 from daytally.operators.lineage import materialize
 from daytally.operators.nest import nest_details
@@ -33,6 +33,30 @@ def resolve_request_dates(spark: SparkSession, root: str) -> DataFrame:
     return resolve_dates(SourceTables.from_folder(spark, root).recon_requests).drop("asked_at")
 
 
+def day_answers(reconciliation: Reconciliation, spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per day in scope: verdict, variances and Markdown report."""
+    r = reconciliation
+    nested = nest_details(r.details, r.mismatch_days, spec)
+    return r.summary_via_keys.join(nested, "business_date", "left").select(
+        "business_date", "status", "volume_variance", "revenue_variance", markdown_report(spec).alias("report")
+    )
+
+
+def join_answers(resolved: DataFrame, answers: DataFrame) -> DataFrame:
+    """Attach each request's day answer; a NULL day or a day not in scope is an error
+    with NULL variances and a not-arrived report."""
+    j = resolved.join(answers, "business_date", "left")
+    return j.select(
+        "request_id",
+        "asked_at",
+        "business_date",
+        F.coalesce(F.col("status"), F.lit("error")).alias("status"),
+        "volume_variance",
+        "revenue_variance",
+        F.coalesce(F.col("report"), not_arrived_report()).alias("report"),
+    )
+
+
 def answer(requests: DataFrame, sales_feed: DataFrame, feed_files: DataFrame, settled_data: DataFrame, spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:
     """Answer every distinct request: its day's verdict, variances and Markdown report.
 
@@ -44,20 +68,7 @@ def answer(requests: DataFrame, sales_feed: DataFrame, feed_files: DataFrame, se
     # lets every branch of the plan prune its scan by them without re-resolving the log.
     days = materialize(resolved.select("business_date").where(F.col("business_date").isNotNull()).distinct())
     r = Reconciliation(sales_feed, feed_files, settled_data, spec, days=days)
-    nested = nest_details(r.details, r.mismatch_days, spec)
-    results = r.summary_via_keys.join(nested, "business_date", "left")
-    j = resolved.join(results, "business_date", "left").withColumn(
-        "status", F.coalesce(F.col("status"), F.lit("error"))
-    )
-    return j.select(
-        "request_id",
-        "asked_at",
-        "business_date",
-        "status",
-        "volume_variance",
-        "revenue_variance",
-        markdown_report(spec).alias("report"),
-    )
+    return join_answers(resolved, day_answers(r, spec))
 
 
 def answer_requests(spark: SparkSession, root: str, spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:
