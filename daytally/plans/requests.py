@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from daytally.functions.render import markdown_report, not_arrived_report
 from daytally.functions.requests import tool_args_date, with_request_date
+from daytally.operators.learn import fit_date_extractor, fit_tool_call_classifier
 from daytally.operators.lineage import materialize
 from daytally.operators.nest import nest_details
 from daytally.operators.reconcile import Reconciliation
@@ -90,3 +91,25 @@ def request_date_agreement(spark: SparkSession, root: str) -> DataFrame:
         tool_args_date(F.col("tool_args")).alias("tool_date"),
     )
     return out.withColumn("agree", F.coalesce(F.col("rule_date") == F.col("tool_date"), F.lit(False)))
+
+
+def _split(requests: DataFrame, holdout_modulus: int) -> tuple[DataFrame, DataFrame]:
+    """Training and held-out distinct requests: ids divisible by ``holdout_modulus`` are held out."""
+    reqs = distinct_requests(requests.select("request_id", "request", "asked_at", "tool_args"))
+    held = (F.col("request_id") % holdout_modulus) == 0
+    return reqs.where(~held), reqs.where(held)
+
+
+def tool_call_classifier(spark: SparkSession, root: str, holdout_modulus: int = 5) -> DataFrame:
+    """Probability that the assistant calls the reconciliation tool, for held-out requests."""
+    train, held = _split(SourceTables.from_folder(spark, root).recon_requests, holdout_modulus)
+    model = fit_tool_call_classifier(train.withColumn("label", F.col("tool_args").isNotNull().cast("double")))
+    return model.predict(held)
+
+
+def request_date_extractor(spark: SparkSession, root: str, holdout_modulus: int = 5) -> DataFrame:
+    """The yyMMdd token the assistant would pass to the tool, for held-out requests
+    that got a tool call."""
+    train, held = _split(SourceTables.from_folder(spark, root).recon_requests, holdout_modulus)
+    model = fit_date_extractor(train.where(F.col("tool_args").isNotNull()))
+    return model.predict(held.where(F.col("tool_args").isNotNull()))
