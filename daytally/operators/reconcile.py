@@ -93,14 +93,16 @@ class Reconciliation:
         """One row per day in scope, from day-level aggregates (only partial sums shuffle)."""
         return T.summarize(self.scope, T.source_day_sums(self.settled, self.spec), self.table_day_sums, self.spec)
 
-    @cached_property
+    @property
     def summary_via_keys(self) -> DataFrame:
-        """The same rows as :attr:`summary`, rolled up from the exact per-key sums so a
-        plan that also needs line items shuffles the rows only once."""
-        src = T.day_sums_from_keys(self.source_sums, "src", self.spec)
-        tbl = T.day_sums_from_keys(self.table_sums, "tbl", self.spec)
-        scope = T.day_scope(self.listed, tbl)
-        return T.summarize(scope, src, tbl, self.spec)
+        """Verdicts for plans that also read line items.
+
+        Day totals come from the day-level aggregate, whose shuffle carries only
+        per-task partial sums; the key-level aggregation that follows is pruned to
+        the days that need it by a semi-join pushed below it.  Rolling day totals
+        up from key sums instead would force a full key-level shuffle of every day.
+        """
+        return self.summary
 
     # -- key level ----------------------------------------------------------------
     @cached_property

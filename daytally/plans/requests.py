@@ -113,3 +113,55 @@ def request_date_extractor(spark: SparkSession, root: str, holdout_modulus: int
     train, held = _split(SourceTables.from_folder(spark, root).recon_requests, holdout_modulus)
     model = fit_date_extractor(train.where(F.col("tool_args").isNotNull()))
     return model.predict(held.where(F.col("tool_args").isNotNull()))
+
+
+# Reference SQL (DuckDB) restating the request jobs over a view of the log.
+_MONTHS = "january|february|march|april|may|june|july|august|september|october|november|december"
+
+RESOLVED_REQUESTS_SQL = r"""
+WITH r AS (SELECT DISTINCT request_id, request, asked_at, tool_args FROM recon_requests),
+p AS (
+  SELECT *,
+         CASE WHEN json_type(TRY_CAST(request AS JSON)) = 'OBJECT'
+               AND json_type(TRY_CAST(request AS JSON), '$.target_date') = 'VARCHAR'
+               AND regexp_full_match(json_extract_string(TRY_CAST(request AS JSON), '$.target_date'), '[0-9]{6}')
+              THEN json_extract_string(TRY_CAST(request AS JSON), '$.target_date') END AS jt,
+         CASE WHEN regexp_full_match(trim(request), '[0-9]{6}') THEN trim(request) END AS tk,
+         regexp_extract(request, '(?i)\b(__MONTHS__) ([0-9]+)(?:st|nd|rd|th)?(?:, +([0-9]{4}))?', ['m', 'd', 'y']) AS md
+  FROM r
+), f AS (
+  SELECT *,
+         CASE WHEN jt IS NOT NULL THEN 'json'
+              WHEN tk IS NOT NULL THEN 'token'
+              WHEN coalesce(md.m, '') <> '' AND md.y <> '' THEN 'month_day_year'
+              WHEN coalesce(md.m, '') <> '' THEN 'month_day' END AS form
+  FROM p
+), resolved AS (
+  SELECT request_id, request, asked_at, tool_args, form,
+         CASE form
+           WHEN 'json' THEN try_strptime('20' || jt, '%Y%m%d')::DATE
+           WHEN 'token' THEN try_strptime('20' || tk, '%Y%m%d')::DATE
+           ELSE CASE WHEN length(md.d) <= 2 THEN try_strptime(
+                  CASE WHEN md.y <> '' THEN md.y ELSE CAST(year(asked_at AT TIME ZONE 'UTC') AS VARCHAR) END
+                  || '-' || lpad(CAST(list_position(['january', 'february', 'march', 'april', 'may', 'june', 'july',
+                      'august', 'september', 'october', 'november', 'december'], lower(md.m)) AS VARCHAR), 2, '0')
+                  || '-' || lpad(md.d, 2, '0'), '%Y-%m-%d')::DATE END
+         END AS business_date
+  FROM f
+)
+""".replace("__MONTHS__", _MONTHS)
+
+RESOLVE_REQUEST_DATES_SQL = RESOLVED_REQUESTS_SQL + "SELECT request_id, request, form, business_date FROM resolved"
+
+REQUEST_DATE_AGREEMENT_SQL = RESOLVED_REQUESTS_SQL + r"""
+, tools AS (
+  SELECT *, CASE WHEN json_type(TRY_CAST(tool_args AS JSON)) = 'OBJECT'
+                  AND json_type(TRY_CAST(tool_args AS JSON), '$.target_date') = 'VARCHAR'
+                  AND regexp_full_match(json_extract_string(TRY_CAST(tool_args AS JSON), '$.target_date'), '[0-9]{6}')
+                 THEN try_strptime('20' || json_extract_string(TRY_CAST(tool_args AS JSON), '$.target_date'), '%Y%m%d')::DATE
+            END AS tool_date
+  FROM resolved WHERE tool_args IS NOT NULL
+)
+SELECT request_id, business_date AS rule_date, tool_date, coalesce(business_date = tool_date, false) AS agree
+FROM tools
+"""

@@ -7,6 +7,7 @@ from daytally.plans import analytics as A
 from daytally.plans import feed as FD
 from daytally.plans import lineitems as L
 from daytally.plans import reconcile as R
+from daytally.plans import requests as Q
 from tests.support import assert_same_rows
 
 CASES = {
@@ -52,6 +53,8 @@ CASES = {
     "stray_feed_files": (FD.stray_feed_files, FD.STRAY_FEED_FILES_SQL),
     "file_landing_lag": (FD.file_landing_lag, FD.FILE_LANDING_LAG_SQL),
     "feed_file_profile": (FD.feed_file_profile, FD.FEED_FILE_PROFILE_SQL),
+    "resolve_request_dates": (Q.resolve_request_dates, Q.RESOLVE_REQUEST_DATES_SQL),
+    "request_date_agreement": (Q.request_date_agreement, Q.REQUEST_DATE_AGREEMENT_SQL),
 }
 
 
