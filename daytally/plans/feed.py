@@ -29,6 +29,22 @@ def load_daily_feed(spark: SparkSession, root: str, spec: ReconSpec = DEFAULT_SP
     return S.typed_feed(SourceTables.from_folder(spark, root).sales_feed, spec)
 
 
+def write_typed_feed(spark: SparkSession, root: str, out_path: str, spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:
+    """Store the typed feed partitioned by business day (re-running a day replaces
+    it) and return the per-file report of invalid measures."""
+    typed = S.typed_feed(SourceTables.from_folder(spark, root).sales_feed, spec)
+    (
+        typed.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("business_date")
+        .parquet(out_path)
+    )
+    stored = spark.read.parquet(out_path)
+    return stored.groupBy("business_date", "file_name").agg(
+        F.count(F.lit(1)).alias("row_count"), F.count(F.when(F.col("invalid"), 1)).alias("invalid_rows")
+    )
+
+
 def settled_feed_rows(spark: SparkSession, root: str, spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:
     """Settled rows of day files with blank or broken measures filled with zero and flagged."""
     typed = S.typed_feed(SourceTables.from_folder(spark, root).sales_feed, spec)
@@ -91,6 +107,25 @@ def invalid_measure_rows(spark: SparkSession, root: str, spec: ReconSpec = DEFAU
     ).where(F.col("bad_quantity") | F.col("bad_revenue"))
 
 
+def quarantine_invalid_rows(spark: SparkSession, root: str, out_path: str, spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:
+    """Store the invalid-measure rows in their own table, partitioned by business day,
+    and return it as stored."""
+    invalid_measure_rows(spark, root, spec).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("business_date").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
+def files_to_set_aside(feed_files: DataFrame, spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:
+    """Listed day files whose header lacks a required column: they must not be read
+    as if complete (see also ``read_daily_csv(set_aside=...)``)."""
+    checked = header_check(feed_files, spec)
+    day = S.day_file_listing(feed_files, spec).where("is_day_file").select("file_name", "business_date")
+    return checked.where(F.size("missing_columns") > 0).join(day, "file_name").select(
+        "business_date", "file_name", "header", "missing_columns"
+    )
+
+
 def _near_settled(status, spec: ReconSpec):
     cleaned = F.translate(F.regexp_replace(status, _WS, ""), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     return (status != spec.settled_value) & (cleaned == spec.settled_value)

@@ -34,13 +34,15 @@ def read_daily_csv(
     listing: DataFrame,
     dates: Iterable | None = None,
     spec: ReconSpec = DEFAULT_SPEC,
+    set_aside: list | None = None,
 ) -> DataFrame:
     """Read the landed day files of ``root`` named in ``listing`` (``file_name, header``).
 
     Only day files with a header are read (zero-byte files hold no rows); with ``dates``
-    only those days' files are read, so other days cost nothing.  Raises
-    :class:`MissingColumnsError` when a file lacks a required column.  Returns
-    ``business_date, file_name`` and every column of any header, as text.
+    only those days' files are read, so other days cost nothing.  A file lacking a
+    required column stops the read with :class:`MissingColumnsError`, or, when a
+    ``set_aside`` list is given, is left unread and its name appended to the list.
+    Returns ``business_date, file_name`` and every column of any header, as text.
     """
     wanted = None if dates is None else {str(d) for d in dates}
     files = (
@@ -63,7 +65,10 @@ def read_daily_csv(
         names = header.split(",")
         missing = [c for c in spec.required_columns if c not in names]
         if missing:
-            raise MissingColumnsError(f"{len(paths)} file(s) with header {header!r} lack {missing}")
+            if set_aside is None:
+                raise MissingColumnsError(f"{len(paths)} file(s) with header {header!r} lack {missing}")
+            set_aside.extend(p.rsplit("/", 1)[-1] for p in paths)
+            continue
         schema = StructType([StructField(n, StringType()) for n in names])
         multiline = any(c in names for c in MULTILINE_COLUMNS)
         frame = (

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from daytally.functions.dates import day_token, parse_period
 from daytally.functions.measures import is_invalid_measure, parse_measure
+from daytally.operators.filters import fill_measures, filter_status
 from daytally.spec import DEFAULT_SPEC, ReconSpec
 
 
@@ -72,8 +73,8 @@ def typed_feed(sales_feed: DataFrame, spec: ReconSpec = DEFAULT_SPEC) -> DataFra
 def settled_rows(typed: DataFrame, spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:
     """Feed rows whose status is exactly the settled value (case, spaces and tabs count;
     NULL is dropped), with NULL or unparseable measures filled with zero."""
-    out = typed.where(F.col(spec.status_column) == F.lit(spec.settled_value)).drop(spec.status_column)
-    return out.fillna(0, subset=[m.feed_column for m in spec.measures])
+    out = filter_status(typed, spec.status_column, spec.settled_value).drop(spec.status_column)
+    return fill_measures(out, [m.feed_column for m in spec.measures])
 
 
 def file_row_counts(sales_feed: DataFrame) -> DataFrame:

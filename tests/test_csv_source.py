@@ -66,3 +66,17 @@ def test_missing_required_column_raises(spark, scratch_dir):
                                     "file_name string, header string")
     with pytest.raises(MissingColumnsError):
         read_daily_csv(spark, scratch_dir, listing)
+
+
+def test_missing_column_file_can_be_set_aside(spark, scratch_dir):
+    _write(f"{scratch_dir}/Sales_Out_240601.csv", "order_id,product_id,quantity,revenue\n1,A,1,1\n")
+    _write(f"{scratch_dir}/Sales_Out_240602.csv", "order_id,product_id,transaction_status,quantity,revenue\n2,B,settled,1,1\n")
+    listing = spark.createDataFrame(
+        [("Sales_Out_240601.csv", "order_id,product_id,quantity,revenue"),
+         ("Sales_Out_240602.csv", "order_id,product_id,transaction_status,quantity,revenue")],
+        "file_name string, header string",
+    )
+    aside = []
+    rows = read_daily_csv(spark, scratch_dir, listing, set_aside=aside).collect()
+    assert aside == ["Sales_Out_240601.csv"]
+    assert [r.order_id for r in rows] == ["2"]
