@@ -6,6 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from daytally.functions.dates import hours_after_day_end
+from daytally.functions.measures import round_measure, zero_if_empty
+from daytally.operators import totals as T
 from daytally.operators.graph import connected_components
 from daytally.plans.base_sql import reconciliation_sql
 from daytally.plans.reconcile import reconciliation
@@ -436,3 +439,98 @@ def day_offset_clusters(spark: SparkSession, root: str, spec: ReconSpec = DEFAUL
     return comps.join(sizes, "component").select(
         F.col("node").alias("business_date"), F.col("component").alias("cluster_id"), F.col("days").cast("long")
     )
+
+
+def late_load_profile(spark: SparkSession, root: str, spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per settlement day, how the table's rows spread over load delays, measured from
+    the end of the day (midnight UTC): by the end of the next day, within a week,
+    or later; with the longest delay in hours.  It sizes cut-offs such as the one
+    used for late-load verdict changes."""
+    t = T.table_rows(reconciliation(spark, root, spec).table, spec)
+    lag = hours_after_day_end(spec.table_loaded_column, "business_date")
+    agg = t.select("business_date", lag.alias("_lag")).groupBy("business_date").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count(F.when(F.col("_lag") <= 24, 1)).alias("loaded_by_next_day"),
+        F.count(F.when((F.col("_lag") > 24) & (F.col("_lag") <= 168), 1)).alias("loaded_within_week"),
+        F.count(F.when(F.col("_lag") > 168, 1)).alias("loaded_later"),
+        F.max("_lag").alias("max_lag_hours"),
+    )
+    return agg.select(
+        "business_date",
+        *[F.col(c).cast("long") for c in ("row_count", "loaded_by_next_day", "loaded_within_week", "loaded_later")],
+        "max_lag_hours",
+    )
+
+
+def repeated_load_impact(spark: SparkSession, root: str, spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per reconciled day with repeated table rows (identical values, any load time):
+    the extra copies, the volume and revenue they add, and the verdict the day would
+    get without them — telling double loads apart from other causes of a mismatch."""
+    r = reconciliation(spark, root, spec)
+    cols = ["business_date", *spec.key_columns, *[m.table_column for m in spec.measures]]
+    groups = T.table_rows(r.table, spec).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    extra = groups.where(F.col("_copies") > 1).groupBy("business_date").agg(
+        F.sum(F.col("_copies") - 1).alias("repeated_rows"),
+        *[
+            F.sum(F.coalesce(F.col(m.table_column), F.lit(0)) * (F.col("_copies") - 1)).alias(f"_x_{m.name}")
+            for m in spec.measures
+        ],
+    )
+    src = T.source_day_sums(r.settled, spec)
+    days = r.summary.where(F.col("status") != "error").select("business_date", "status")
+    j = extra.join(days, "business_date").join(src, "business_date", "left").join(r.table_day_sums, "business_date", "left")
+    equal = F.lit(True)
+    out = []
+    for m in spec.measures:
+        s = round_measure(zero_if_empty(f"src_{m.name}", spec), spec)
+        t = round_measure(zero_if_empty(f"tbl_{m.name}", spec) - F.col(f"_x_{m.name}"), spec)
+        equal = equal & (s == t)
+        out.append(round_measure(F.col(f"_x_{m.name}"), spec).alias(f"excess_{m.name}"))
+    return j.select(
+        "business_date",
+        F.col("repeated_rows").cast("long"),
+        *out,
+        "status",
+        F.when(equal, "match").otherwise("mismatch").alias("status_without_repeats"),
+    )
+
+
+LATE_LOAD_PROFILE_SQL = reconciliation_sql(
+    """
+, lags AS (
+  SELECT business_date,
+         (epoch_us(loaded_at) - epoch_us(CAST(business_date + 1 AS TIMESTAMP))) / 3600000000.0 AS lag
+  FROM tbl
+)
+SELECT business_date, count(*) AS row_count,
+       count(*) FILTER (WHERE lag <= 24) AS loaded_by_next_day,
+       count(*) FILTER (WHERE lag > 24 AND lag <= 168) AS loaded_within_week,
+       count(*) FILTER (WHERE lag > 168) AS loaded_later,
+       max(lag) AS max_lag_hours
+FROM lags GROUP BY business_date
+"""
+)
+
+REPEATED_LOAD_IMPACT_SQL = reconciliation_sql(
+    """
+, groups AS (
+  SELECT business_date, order_id, product_id, processed_quantity, processed_revenue, count(*) AS copies
+  FROM tbl GROUP BY business_date, order_id, product_id, processed_quantity, processed_revenue
+), extra AS (
+  SELECT business_date, sum(copies - 1) AS repeated_rows,
+         sum(coalesce(processed_quantity, 0) * (copies - 1)) AS xv,
+         sum(coalesce(processed_revenue, 0) * (copies - 1)) AS xr
+  FROM groups WHERE copies > 1 GROUP BY business_date
+)
+SELECT e.business_date, e.repeated_rows,
+       CAST(round(e.xv, 2) AS DECIMAL(38,2)) AS excess_volume,
+       CAST(round(e.xr, 2) AS DECIMAL(38,2)) AS excess_revenue,
+       s.status,
+       CASE WHEN round(coalesce(a.sv, 0), 2) = round(coalesce(b.tv, 0) - e.xv, 2)
+             AND round(coalesce(a.sr, 0), 2) = round(coalesce(b.tr, 0) - e.xr, 2)
+            THEN 'match' ELSE 'mismatch' END AS status_without_repeats
+FROM extra e JOIN summary s USING (business_date)
+LEFT JOIN src_day a USING (business_date) LEFT JOIN tbl_day b USING (business_date)
+WHERE s.status <> 'error'
+"""
+)

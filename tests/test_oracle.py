@@ -40,6 +40,8 @@ CASES = {
     "cross_day_key_matches": (A.cross_day_key_matches, A.CROSS_DAY_KEY_MATCHES_SQL),
     "near_miss_keys": (A.near_miss_keys, A.NEAR_MISS_KEYS_SQL),
     "non_settled_in_table": (A.non_settled_in_table, A.NON_SETTLED_IN_TABLE_SQL),
+    "late_load_profile": (A.late_load_profile, A.LATE_LOAD_PROFILE_SQL),
+    "repeated_load_impact": (A.repeated_load_impact, A.REPEATED_LOAD_IMPACT_SQL),
     "parse_feed_tokens": (FD.parse_feed_tokens, FD.PARSE_FEED_TOKENS_SQL),
     "load_daily_feed": (FD.load_daily_feed, FD.LOAD_DAILY_FEED_SQL),
     "settled_feed_rows": (FD.settled_feed_rows, FD.SETTLED_FEED_ROWS_SQL),
