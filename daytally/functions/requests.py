@@ -40,42 +40,12 @@ def json_target_token(text: Column) -> Column:
     return F.when(is_object & is_string & field.rlike("^[0-9]{6}$"), field)
 
 
-def request_form(text: Column) -> Column:
-    """The first form that applies to the request text, or NULL."""
-    month = F.regexp_extract(text, MONTH_DAY_REGEX, 1)
-    year = F.regexp_extract(text, MONTH_DAY_REGEX, 3)
-    return (
-        F.when(json_target_token(text).isNotNull(), "json")
-        .when(F.trim(text).rlike("^[0-9]{6}$"), "token")
-        .when((month != "") & (year != ""), "month_day_year")
-        .when(month != "", "month_day")
-    )
-
-
 def month_index(name: Column) -> Column:
     """1-12 for a month name in any case, NULL for anything else."""
     pos = F.array_position(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.lower(name))
     return F.when(pos > 0, pos.cast("int"))
 
 
-def request_date(text: Column, asked_at: Column) -> Column:
-    """The requested business date, NULL when no form applies or the date is impossible."""
-    form = request_form(text)
-    month = month_index(F.regexp_extract(text, MONTH_DAY_REGEX, 1))
-    day = F.regexp_extract(text, MONTH_DAY_REGEX, 2)
-    year_text = F.regexp_extract(text, MONTH_DAY_REGEX, 3)
-    year = F.when(year_text != "", year_text).otherwise(F.year(utc_date(asked_at)).cast("string"))
-    spelled = F.try_to_date(
-        F.concat_ws("-", year, F.lpad(month.cast("string"), 2, "0"), F.when(F.length(day) <= 2, F.lpad(day, 2, "0"))),
-        "yyyy-MM-dd",
-    )
-    return (
-        F.when(form == "json", parse_period(json_target_token(text)))
-        .when(form == "token", parse_period(F.trim(text)))
-        .when(form.isin("month_day_year", "month_day"), spelled)
-    )
-
-
 def with_request_date(df, text: str = "request", asked_at: str = "asked_at"):
     """Add ``form`` and ``business_date`` to ``df`` in stages, so each parse (JSON,
     trimmed token, month-day match) is computed once per row instead of being inlined

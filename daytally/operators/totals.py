@@ -68,15 +68,6 @@ def table_day_sums(table: DataFrame, spec: ReconSpec = DEFAULT_SPEC) -> DataFram
     return table_rows(table, spec).groupBy("business_date").agg(*_table_aggs(spec))
 
 
-def day_sums_from_keys(key_sums: DataFrame, prefix: str, spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:
-    """Roll exact key sums (``src`` or ``tbl`` prefix) up to exact day sums."""
-    counts = [c for c in key_sums.columns if c.startswith(prefix + "_") and c.split("_", 1)[1] in ("rows", "invalid")]
-    return key_sums.groupBy("business_date").agg(
-        *[F.sum(f"{prefix}_{m.name}").alias(f"{prefix}_{m.name}") for m in spec.measures],
-        *[F.sum(c).alias(c) for c in counts],
-    )
-
-
 def rounded_source(spec: ReconSpec = DEFAULT_SPEC) -> list[Column]:
     """Rounded source totals, never NULL."""
     return [round_measure(zero_if_empty(f"src_{m.name}", spec), spec).alias(f"source_{m.name}") for m in spec.measures]
@@ -104,15 +95,6 @@ def day_scope(listed: DataFrame, table_days: DataFrame) -> DataFrame:
     )
 
 
-def verdict(status_ok: Column, spec: ReconSpec = DEFAULT_SPEC) -> Column:
-    """``error`` for an unavailable day, ``match`` when every rounded total agrees,
-    ``mismatch`` otherwise."""
-    equal = F.lit(True)
-    for m in spec.measures:
-        equal = equal & (F.col(f"source_{m.name}") == F.col(f"table_{m.name}"))
-    return F.when(~status_ok, "error").when(equal, "match").otherwise("mismatch")
-
-
 SUMMARY_COLUMNS = (
     "business_date",
     "status",
@@ -128,7 +110,10 @@ SUMMARY_COLUMNS = (
 
 def summary_columns(available, spec: ReconSpec = DEFAULT_SPEC) -> list[Column]:
     """Verdict, rounded totals, variances and invalid rows over exact day sums
-    (``src_*``, ``tbl_*``, ``src_invalid``); on an unavailable day every number is
+    (``src_*``, ``tbl_*``, ``src_invalid``).
+
+    The verdict is ``error`` for an unavailable day, ``match`` when every rounded
+    total agrees, ``mismatch`` otherwise; on an unavailable day every number is
     NULL, as the day could not be read."""
     cols = [F.col("business_date"), F.lit(None)]
     equal = F.lit(True)
