@@ -42,3 +42,41 @@ def hours_after_day_end(ts: Column | str, date: Column | str) -> Column:
     d = F.col(date) if isinstance(date, str) else date
     day_end_micros = (F.unix_date(d).cast("long") + 1) * F.lit(MICROS_PER_DAY)
     return (F.unix_micros(t) - day_end_micros).cast("double") / F.lit(float(MICROS_PER_HOUR))
+
+
+def _is_leap_2000s(yy: Column) -> Column:
+    """Leap year test for 20yy from its two digits (every fourth year, 2000 included)."""
+    tens, units = F.substring(yy, 1, 1), F.substring(yy, 2, 1)
+    return (tens.isin("0", "2", "4", "6", "8") & units.isin("0", "4", "8")) | (
+        tens.isin("1", "3", "5", "7", "9") & units.isin("2", "6")
+    )
+
+
+def day_file_date(file_name: Column | str, spec: ReconSpec = DEFAULT_SPEC) -> Column:
+    """Business date of a day-file name, NULL for any other name.
+
+    Same result as ``parse_period(day_token(name))`` but built from prefix, suffix and
+    length tests, a digit test and string comparisons of month and day against the
+    month's length, with no regular expression or date parser.  It runs once per
+    feed row (and twice where a filter on it is pushed into the scan), so its cost
+    matters at scale.
+    """
+    name = F.col(file_name) if isinstance(file_name, str) else file_name
+    if spec.token_format != "yyMMdd":
+        return parse_period(day_token(name, spec), spec)
+    start = len(spec.file_prefix) + 1
+    tok = F.substring(name, start, 6)
+    yy, mm, dd = F.substring(tok, 1, 2), F.substring(tok, 3, 2), F.substring(tok, 5, 2)
+    shape = (
+        name.startswith(spec.file_prefix)
+        & name.endswith(spec.file_suffix)
+        & (F.length(name) == len(spec.file_prefix) + 6 + len(spec.file_suffix))
+        & (F.translate(tok, "0123456789", "") == "")
+    )
+    month_days = (
+        F.when(mm == "02", F.when(_is_leap_2000s(yy), "29").otherwise("28"))
+        .when(mm.isin("04", "06", "09", "11"), "30")
+        .otherwise("31")
+    )
+    real = shape & (mm >= "01") & (mm <= "12") & (dd >= "01") & (dd <= month_days)
+    return F.when(real, F.make_date(F.lit(2000) + yy.cast("int"), mm.cast("int"), dd.cast("int")))

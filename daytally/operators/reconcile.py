@@ -148,8 +148,15 @@ class Reconciliation:
 
     @cached_property
     def details(self) -> DataFrame:
-        """Detail rows of mismatch days only; keys on one side are not listed."""
-        return self.key_mismatches.join(self.mismatch_days, "business_date", "left_semi")
+        """Detail rows of mismatch days only; keys on one side are not listed.
+
+        The day verdicts join the key pairs after both are aggregated (an inner join
+        with the one-row-per-day statuses), so the key-level and day-level
+        aggregations run side by side instead of one waiting for the other.
+        """
+        statuses = self.summary_via_keys.select("business_date", F.col("status").alias("_day_status"))
+        joined = self.key_mismatches.join(statuses, "business_date", "inner")
+        return joined.where(F.col("_day_status") == "mismatch").drop("_day_status")
 
     @cached_property
     def line_items(self) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daytally.functions.dates import day_token, parse_period
+from daytally.functions.dates import day_file_date, day_token, parse_period
 from daytally.functions.measures import is_invalid_measure, parse_measure
 from daytally.operators.filters import fill_measures, filter_status
 from daytally.spec import DEFAULT_SPEC, ReconSpec
@@ -42,9 +42,9 @@ def listed_days(feed_files: DataFrame, spec: ReconSpec = DEFAULT_SPEC) -> DataFr
 def day_file_rows(sales_feed: DataFrame, spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:
     """Rows of day files with ``business_date`` from the file name; rows of stray files
     are dropped.  The name test runs on the scan, so no join with the listing is needed."""
-    return sales_feed.withColumn(
-        "business_date", parse_period(day_token("file_name", spec), spec)
-    ).where(F.col("business_date").isNotNull())
+    return sales_feed.withColumn("business_date", day_file_date("file_name", spec)).where(
+        F.col("business_date").isNotNull()
+    )
 
 
 def typed_feed(sales_feed: DataFrame, spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:

@@ -63,3 +63,15 @@ def test_tool_args_date(spark):
         [('{"target_date": "240527"}',), ('{"target_date": "240231"}',), ('{"date": "240101"}',), ("not json",)], "a string"
     )
     assert [r.d for r in df.select(tool_args_date(F.col("a")).alias("d")).collect()] == [dt.date(2024, 5, 27), None, None, None]
+
+
+def test_fast_day_file_date_agrees_with_token_parse(spark):
+    from daytally.functions.dates import day_file_date, day_token, parse_period
+
+    names = [f"Sales_Out_{y:02d}{m:02d}{d:02d}.csv" for y in range(100) for m in range(14) for d in (0, 1, 28, 29, 30, 31, 32)]
+    # Made-up stray names: wrong case, suffixes, eight digits, spaces, signs, wide digits.
+    names += ["sales_out_240527.csv", "Sales_Out_240527.CSV", "Sales_Out_240527.csv.tmp", "Sales_Out_20240527.csv",
+              "Sales_Out_24052 .csv", "Sales_Out_+40527.csv", "Sales_Out_２４0527.csv", "Sales_Out_.csv", None]
+    df = spark.createDataFrame([(n,) for n in names], "file_name string")
+    n = F.col("file_name")
+    assert df.where(~F.equal_null(day_file_date(n), parse_period(day_token(n)))).count() == 0
