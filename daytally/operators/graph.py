@@ -19,8 +19,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """``node, component`` for every node of ``edges`` (``src``, ``dst``; undirected);
     ``component`` is the smallest node of the node's component."""
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = materialize(both.where(F.col("src") != F.col("dst")).distinct())
-    labels = materialize(both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
+    both = materialize(both.where(F.col("src") != F.col("dst")).distinct(), "graph-edges")
+    labels = materialize(both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")), "graph-labels")
     for _ in range(max_rounds):
         from_neighbours = both.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "label"
@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         jumped = smallest.join(parent, "label", "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
         )
-        jumped = materialize(jumped)
+        jumped = materialize(jumped, "graph-labels")
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
         labels = jumped
         if changed.limit(1).count() == 0:

@@ -24,11 +24,19 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 
 
 def resolve_dates(requests: DataFrame) -> DataFrame:
-    """``request_id, request, form, business_date`` for each distinct request."""
+    """``request_id, request, asked_at, form, business_date`` for each distinct request."""
     reqs = distinct_requests(requests.select("request_id", "request", "asked_at"))
     return with_request_date(reqs)
 
 
+def requested_days(requests: DataFrame) -> DataFrame:
+    """``request_id, asked_at, business_date`` per distinct request.  Copies of a
+    request are identical rows, so each copy is resolved where it lies and only the
+    small resolved columns are shuffled to drop the copies."""
+    resolved = with_request_date(requests.select("request_id", "request", "asked_at"))
+    return resolved.select("request_id", "asked_at", "business_date").distinct()
+
+
 def resolve_request_dates(spark: SparkSession, root: str) -> DataFrame:
     """The day each logged request asks about, and the form it was found in."""
     return resolve_dates(SourceTables.from_folder(spark, root).recon_requests).drop("asked_at")
@@ -61,13 +69,12 @@ def join_answers(resolved: DataFrame, answers: DataFrame) -> DataFrame:
 def answer(requests: DataFrame, sales_feed: DataFrame, feed_files: DataFrame, settled_data: DataFrame, spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:
     """Answer every distinct request: its day's verdict, variances and Markdown report.
 
-    The distinct requested days drive the reconciliation (each day once), which
-    prunes both inputs to those days; answers are joined back to the requests.
+    The resolved requests are stored once; their distinct days (bounded by the
+    calendar) drive the reconciliation, which reads only those days' files and
+    table rows, and each day is reconciled once before the answers are joined back.
     """
-    resolved = resolve_dates(requests)
-    # The distinct requested days are few (bounded by the calendar); storing them once
-    # lets every branch of the plan prune its scan by them without re-resolving the log.
-    days = materialize(resolved.select("business_date").where(F.col("business_date").isNotNull()).distinct())
+    resolved = materialize(requested_days(requests), "requests")
+    days = resolved.select("business_date").distinct()
     r = Reconciliation(sales_feed, feed_files, settled_data, spec, days=days)
     return join_answers(resolved, day_answers(r, spec))
 
