@@ -27,10 +27,16 @@ FEATURE_BITS = 18
 MAX_LOOKBACK_DAYS = 7
 
 
+# Year-less dates are checked against a leap year, so features depend on the text alone.
+_TEXT_ONLY_YEAR = "2000-06-15 00:00:00"
+
+
 def request_features(requests: DataFrame) -> DataFrame:
-    """Adds ``tokens``: lower-cased words of the request plus indicator tokens for
-    the date form found by the rules, an impossible date, and empty or NULL text."""
-    resolved = with_request_date(requests)
+    """Adds the word and marker columns: lower-cased words of the request plus
+    indicator tokens for the date form found by the rules, an impossible date, and
+    empty or NULL text.  They depend on the request text only."""
+    text_only = requests.withColumn("_asked_at", F.to_timestamp(F.lit(_TEXT_ONLY_YEAR)))
+    resolved = with_request_date(text_only, asked_at="_asked_at").drop("_asked_at")
     text = F.coalesce(F.col("request"), F.lit(""))
     markers = F.array_compact(
         F.array(

@@ -39,6 +39,7 @@ class Reconciliation:
         days: Iterable[_dt.date] | DataFrame | None = None,
     ):
         self.spec = spec
+        self._listing_all = feed_files
         if days is None:
             self._feed_in, self._listing_in, self._table_in = sales_feed, feed_files, settled_data
         elif isinstance(days, DataFrame):
@@ -69,7 +70,7 @@ class Reconciliation:
 
     @cached_property
     def feed(self) -> DataFrame:
-        return typed_feed(self._feed_in, self.spec)
+        return typed_feed(self._feed_in, self.spec, self._listing_all)
 
     @cached_property
     def settled(self) -> DataFrame:
@@ -170,3 +171,15 @@ class Reconciliation:
     @cached_property
     def table_only(self) -> DataFrame:
         return D.table_only_keys(self.source_totals, self.available_table_totals, self.spec)
+
+
+def reconcile(
+    sales_feed: DataFrame,
+    feed_files: DataFrame,
+    settled_data: DataFrame,
+    dates: Iterable[_dt.date] | DataFrame | None = None,
+    spec: ReconSpec = DEFAULT_SPEC,
+) -> Reconciliation:
+    """Daily reconciliation of the feed against the table for ``dates`` (all days in
+    scope when omitted); ``.summary`` and ``.details`` are lazy DataFrames."""
+    return Reconciliation(sales_feed, feed_files, settled_data, spec, dates)

@@ -108,28 +108,36 @@ SUMMARY_COLUMNS = (
 )
 
 
+def verdict(available: Column, source: list[Column], table: list[Column]) -> Column:
+    """``error`` for an unavailable day, ``match`` when every rounded source total
+    equals its table total, ``mismatch`` otherwise."""
+    equal = F.lit(True)
+    for s, t in zip(source, table):
+        equal = equal & (s == t)
+    return F.when(~available, "error").when(equal, "match").otherwise("mismatch")
+
+
 def summary_columns(available, spec: ReconSpec = DEFAULT_SPEC) -> list[Column]:
     """Verdict, rounded totals, variances and invalid rows over exact day sums
-    (``src_*``, ``tbl_*``, ``src_invalid``).
-
-    The verdict is ``error`` for an unavailable day, ``match`` when every rounded
-    total agrees, ``mismatch`` otherwise; on an unavailable day every number is
+    (``src_*``, ``tbl_*``, ``src_invalid``); on an unavailable day every number is
     NULL, as the day could not be read."""
-    cols = [F.col("business_date"), F.lit(None)]
-    equal = F.lit(True)
+    source = [round_measure(zero_if_empty(f"src_{m.name}", spec), spec) for m in spec.measures]
+    table = [round_measure(zero_if_empty(f"tbl_{m.name}", spec), spec) for m in spec.measures]
     numbers = []
-    for m in spec.measures:
-        s = round_measure(zero_if_empty(f"src_{m.name}", spec), spec)
-        t = round_measure(zero_if_empty(f"tbl_{m.name}", spec), spec)
-        equal = equal & (s == t)
+    for m, s, t in zip(spec.measures, source, table):
         numbers += [
             F.when(available, s).alias(f"source_{m.name}"),
             F.when(available, t).alias(f"table_{m.name}"),
             F.when(available, variance(s, t, spec)).alias(f"{m.name}_variance"),
         ]
-    status = F.when(~available, "error").when(equal, "match").otherwise("mismatch").alias("status")
     invalid = F.when(available, F.coalesce(F.col("src_invalid"), F.lit(0)).cast("long")).alias("invalid_rows")
-    return [cols[0], status, *numbers, invalid]
+    return [F.col("business_date"), verdict(available, source, table).alias("status"), *numbers, invalid]
+
+
+def pair_totals(days: DataFrame, source_day: DataFrame, table_day: DataFrame) -> DataFrame:
+    """Each day of ``days`` with both sides' exact day sums next to it; a day missing
+    on a side keeps NULL sums there (counted as zero by the verdict)."""
+    return days.join(source_day, "business_date", "left").join(table_day, "business_date", "left")
 
 
 def summarize(days: DataFrame, source_day: DataFrame, table_day: DataFrame, spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:
@@ -137,5 +145,4 @@ def summarize(days: DataFrame, source_day: DataFrame, table_day: DataFrame, spec
 
     ``days`` has ``business_date, available``; the day sums have ``src_*``/``tbl_*``.
     """
-    j = days.join(source_day, "business_date", "left").join(table_day, "business_date", "left")
-    return j.select(*summary_columns(F.col("available"), spec))
+    return pair_totals(days, source_day, table_day).select(*summary_columns(F.col("available"), spec))

@@ -26,13 +26,15 @@ def parse_feed_tokens(spark: SparkSession, root: str, spec: ReconSpec = DEFAULT_
 def load_daily_feed(spark: SparkSession, root: str, spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:
     """Rows of every landed day file, typed: business date from the file name, decimal
     measures, and an invalid flag for measure text that is not a plain decimal."""
-    return S.typed_feed(SourceTables.from_folder(spark, root).sales_feed, spec)
+    t = SourceTables.from_folder(spark, root)
+    return S.typed_feed(t.sales_feed, spec, t.feed_files)
 
 
 def write_typed_feed(spark: SparkSession, root: str, out_path: str, spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:
     """Store the typed feed partitioned by business day (re-running a day replaces
     it) and return the per-file report of invalid measures."""
-    typed = S.typed_feed(SourceTables.from_folder(spark, root).sales_feed, spec)
+    t = SourceTables.from_folder(spark, root)
+    typed = S.typed_feed(t.sales_feed, spec, t.feed_files)
     (
         typed.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -47,7 +49,8 @@ def write_typed_feed(spark: SparkSession, root: str, out_path: str, spec: ReconS
 
 def settled_feed_rows(spark: SparkSession, root: str, spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:
     """Settled rows of day files with blank or broken measures filled with zero and flagged."""
-    typed = S.typed_feed(SourceTables.from_folder(spark, root).sales_feed, spec)
+    t = SourceTables.from_folder(spark, root)
+    typed = S.typed_feed(t.sales_feed, spec, t.feed_files)
     return S.settled_rows(typed, spec).select(
         "business_date", "file_name", "line_no", *spec.key_columns, *[m.feed_column for m in spec.measures], "invalid"
     )
@@ -91,7 +94,8 @@ def table_period_slice(
 def invalid_measure_rows(spark: SparkSession, root: str, spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:
     """Quarantine: day-file rows whose quantity or revenue text is not a plain decimal,
     whatever their status, with the raw text kept for follow-up."""
-    rows = S.day_file_rows(SourceTables.from_folder(spark, root).sales_feed, spec)
+    t = SourceTables.from_folder(spark, root)
+    rows = S.day_file_rows(t.sales_feed, spec, t.feed_files)
     q, r = (m.feed_column for m in spec.measures)
     bad_q = F.col(q).isNotNull() & parse_measure(q, spec).isNull()
     bad_r = F.col(r).isNotNull() & parse_measure(r, spec).isNull()
@@ -134,7 +138,8 @@ def _near_settled(status, spec: ReconSpec):
 def feed_status_profile(spark: SparkSession, root: str, spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:
     """Each raw status spelling of day-file rows: rows, revenue, and whether the exact
     settled filter keeps it or it only looks like settled."""
-    typed = S.typed_feed(SourceTables.from_folder(spark, root).sales_feed, spec)
+    t = SourceTables.from_folder(spark, root)
+    typed = S.typed_feed(t.sales_feed, spec, t.feed_files)
     rev = [m for m in spec.measures if m.name == "revenue"][0].feed_column
     st = F.col(spec.status_column)
     agg = typed.groupBy(spec.status_column).agg(
@@ -151,7 +156,8 @@ def feed_status_profile(spark: SparkSession, root: str, spec: ReconSpec = DEFAUL
 
 def status_variant_impact(spark: SparkSession, root: str, spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:
     """Per day, the volume and revenue in rows spelled like settled but not exactly."""
-    typed = S.typed_feed(SourceTables.from_folder(spark, root).sales_feed, spec)
+    t = SourceTables.from_folder(spark, root)
+    typed = S.typed_feed(t.sales_feed, spec, t.feed_files)
     near = typed.where(_near_settled(F.col(spec.status_column), spec))
     agg = near.groupBy("business_date").agg(
         F.count(F.lit(1)).alias("row_count"),
@@ -166,7 +172,8 @@ def feed_repeated_rows(spark: SparkSession, root: str, spec: ReconSpec = DEFAULT
     """Rows sent more than once within one day file: equal in every field but the line
     number.  The memo (up to tens of thousands of characters) is compared through its
     SHA-256 digest and length, so the shuffle carries 40 bytes instead of the text."""
-    rows = S.day_file_rows(SourceTables.from_folder(spark, root).sales_feed, spec)
+    t = SourceTables.from_folder(spark, root)
+    rows = S.day_file_rows(t.sales_feed, spec, t.feed_files)
     text_cols = [*spec.key_columns, spec.status_column, *[m.feed_column for m in spec.measures]]
     memo_key = []
     if "memo" in rows.columns:
@@ -216,7 +223,7 @@ def feed_file_profile(spark: SparkSession, root: str, spec: ReconSpec = DEFAULT_
     distinct orders, and whether the header carries extra columns."""
     t = SourceTables.from_folder(spark, root)
     listed = S.listed_days(t.feed_files, spec).where("available")
-    typed = S.typed_feed(t.sales_feed, spec)
+    typed = S.typed_feed(t.sales_feed, spec, t.feed_files)
     null_key = F.lit(False)
     for k in spec.key_columns:
         null_key = null_key | F.col(k).isNull()

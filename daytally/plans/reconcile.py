@@ -156,12 +156,9 @@ def verdict_changes_after_late_loads(spark: SparkSession, root: str, spec: Recon
     j = cut.join(src, "business_date", "left").join(tbl, "business_date", "left")
 
     def status(prefix: str):
-        equal = F.lit(True)
-        for m in spec.measures:
-            s = round_measure(zero_if_empty(f"src_{m.name}", spec), spec)
-            tt = round_measure(zero_if_empty(f"{prefix}_{m.name}", spec), spec)
-            equal = equal & (s == tt)
-        return F.when(equal, "match").otherwise("mismatch")
+        source = [round_measure(zero_if_empty(f"src_{m.name}", spec), spec) for m in spec.measures]
+        table = [round_measure(zero_if_empty(f"{prefix}_{m.name}", spec), spec) for m in spec.measures]
+        return T.verdict(F.lit(True), source, table)
 
     out = j.select(
         "business_date",

@@ -9,6 +9,7 @@ from daytally.sources.feed import (
     typed_feed,
 )
 from daytally.sources.csv import read_daily_csv
+from daytally.sources.landing import landing_listing
 
 __all__ = [
     "SourceTables",
@@ -18,4 +19,5 @@ __all__ = [
     "source_availability",
     "typed_feed",
     "read_daily_csv",
+    "landing_listing",
 ]

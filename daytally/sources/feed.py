@@ -39,22 +39,37 @@ def listed_days(feed_files: DataFrame, spec: ReconSpec = DEFAULT_SPEC) -> DataFr
     )
 
 
-def day_file_rows(sales_feed: DataFrame, spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:
+def day_file_rows(sales_feed: DataFrame, spec: ReconSpec = DEFAULT_SPEC, listing: DataFrame | None = None) -> DataFrame:
     """Rows of day files with ``business_date`` from the file name; rows of stray files
-    are dropped.  The name test runs on the scan, so no join with the listing is needed."""
-    return sales_feed.withColumn("business_date", day_file_date("file_name", spec)).where(
-        F.col("business_date").isNotNull()
+    are dropped.
+
+    With the landing ``listing`` the name is looked up instead of parsed on every
+    row: the listing holds one row per landed file, so Spark broadcasts it when its
+    measured size is under the broadcast threshold and shuffles it otherwise.  Only
+    rows whose file is missing from the listing have their name parsed.
+    """
+    if listing is None:
+        return sales_feed.withColumn("business_date", day_file_date("file_name", spec)).where(
+            F.col("business_date").isNotNull()
+        )
+    names = listing.select(
+        F.col("file_name").alias("_listed_name"), day_file_date("file_name", spec).alias("_listed_date")
+    ).distinct()
+    joined = sales_feed.join(names, F.col("file_name") == F.col("_listed_name"), "left")
+    date = F.when(F.col("_listed_name").isNotNull(), F.col("_listed_date")).otherwise(day_file_date("file_name", spec))
+    return joined.withColumn("business_date", date).where(F.col("business_date").isNotNull()).drop(
+        "_listed_name", "_listed_date"
     )
 
 
-def typed_feed(sales_feed: DataFrame, spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:
+def typed_feed(sales_feed: DataFrame, spec: ReconSpec = DEFAULT_SPEC, listing: DataFrame | None = None) -> DataFrame:
     """Rows of day files typed for reconciliation.
 
     Keys and status stay exactly as written.  Measures become ``DECIMAL(18,4)`` when
     their trimmed text is a plain decimal, NULL otherwise; ``invalid`` is true exactly
     when a non-NULL measure text is not a plain decimal.
     """
-    rows = day_file_rows(sales_feed, spec)
+    rows = day_file_rows(sales_feed, spec, listing)
     measure_cols = [parse_measure(m.feed_column, spec).alias(m.feed_column) for m in spec.measures]
     invalid = F.lit(False)
     for m in spec.measures:
@@ -92,7 +107,7 @@ def source_availability(
     whether its file arrived: ``present``, ``header_only``, ``zero_bytes`` or ``missing``,
     and whether the day can be reconciled."""
     listed = listed_days(feed_files, spec)
-    counts = file_row_counts(day_file_rows(sales_feed, spec).select("file_name"))
+    counts = file_row_counts(day_file_rows(sales_feed, spec, feed_files).select("file_name"))
     table_days = (
         settled_data.select(F.col(spec.table_date_column).alias("business_date"))
         .where(F.col("business_date").isNotNull())

@@ -80,3 +80,16 @@ def test_missing_column_file_can_be_set_aside(spark, scratch_dir):
     rows = read_daily_csv(spark, scratch_dir, listing, set_aside=aside).collect()
     assert aside == ["Sales_Out_240601.csv"]
     assert [r.order_id for r in rows] == ["2"]
+
+
+def test_landing_listing_reads_metadata_only(spark, landing):
+    from daytally.sources.landing import landing_listing
+
+    root, _ = landing
+    _write(f"{root}/Sales_Out_240530.csv", "")
+    rows = {r.file_name: r for r in landing_listing(spark, root, "*.csv").collect()}
+    # The zero-byte file is left out by Spark's file index.
+    assert set(rows) == {"Sales_Out_240527.csv", "Sales_Out_240528.csv", "Sales_Out_240529.csv"}
+    assert rows["Sales_Out_240529.csv"].size_bytes > 0 and rows["Sales_Out_240529.csv"].landed_at is not None
+    plan = landing_listing(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert "content" not in plan.split("ReadSchema:")[-1].split("\n")[0]
