@@ -65,7 +65,7 @@ def fit_tool_call_classifier(training: DataFrame, label: str = "label") -> ToolC
     words = RegexTokenizer(inputCol="_text", outputCol="_words", pattern="\\W+", toLowercase=True, minTokenLength=1)
     merged = SQLTransformer(statement="SELECT *, concat(_words, _markers) AS _tokens FROM __THIS__")
     tf = HashingTF(inputCol="_tokens", outputCol="features", numFeatures=1 << FEATURE_BITS, binary=True)
-    lr = LogisticRegression(featuresCol="features", labelCol=label, maxIter=100, regParam=0.001)
+    lr = LogisticRegression(featuresCol="features", labelCol=label, maxIter=25, regParam=0.001)
     model = Pipeline(stages=[words, merged, tf, lr]).fit(request_features(training))
     return ToolCallClassifier(model)
 

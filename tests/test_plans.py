@@ -52,10 +52,18 @@ def test_period_slice_pushes_the_range(spark, sf0001):
 
 
 def test_key_pairing_adds_no_shuffle_after_aggregation(spark, sf0001):
+    # The shape at scale: neither key side is small enough to broadcast.
     spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         text = plan_text(L.paired_key_totals(spark, sf0001))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    # Two aggregations (feed and table keys), each shuffled once; the join reuses them.
-    assert text.count("Exchange hashpartitioning") == 2
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Two aggregations (feed and table keys), each shuffled once on the keys; the join
+    # reuses that partitioning instead of shuffling again.
+    import re
+
+    on_keys = re.findall(r"Exchange hashpartitioning\(business_date#\d+, order_id#\d+, product_id#\d+", text)
+    assert len(on_keys) == 2
+    assert "SortMergeJoin" in text
