@@ -266,7 +266,7 @@ def non_settled_in_table(spark: SparkSession, root: str, spec: ReconSpec = DEFAU
     return tbl.join(others, ["business_date", *keys], "inner")
 
 
-# Reference SQL (DuckDB) restating the jobs above over views of the input tables.
+# Equivalent SQL (DuckDB) restating the jobs above over views of the input tables.
 MONTHLY_RECON_SCORECARD_SQL = reconciliation_sql(
     """
 SELECT date_trunc('month', business_date)::DATE AS month_start, count(*) AS days,

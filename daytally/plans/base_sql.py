@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the cleaned inputs of a reconciliation, over
+"""Equivalent SQL (DuckDB dialect) for the cleaned inputs of a reconciliation, over
 views named after the input tables.  The SQL restates each job's result in plain
 relational terms; tests run it in DuckDB and compare with the Spark jobs."""
 

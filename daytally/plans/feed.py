@@ -263,7 +263,7 @@ __all__ = [
 ]
 
 
-# Reference SQL (DuckDB) restating the jobs above over views of the input tables.
+# Equivalent SQL (DuckDB) restating the jobs above over views of the input tables.
 PARSE_FEED_TOKENS_SQL = r"""
 WITH t AS (
   SELECT file_name, CASE WHEN regexp_full_match(file_name, 'Sales_Out_[0-9]{6}\.csv')

@@ -128,7 +128,7 @@ def product_variance_rollup(spark: SparkSession, root: str, spec: ReconSpec = DE
     return agg.select("product_id", F.col("key_rows").cast("long"), F.col("unequal_rows").cast("long"), *cols)
 
 
-# Reference SQL (DuckDB) restating the jobs above over views of the input tables.
+# Equivalent SQL (DuckDB) restating the jobs above over views of the input tables.
 SOURCE_KEY_TOTALS_SQL = reconciliation_sql("SELECT * FROM src_keys")
 
 TABLE_KEY_TOTALS_SQL = reconciliation_sql("SELECT * FROM tbl_keys")

@@ -170,7 +170,7 @@ def verdict_changes_after_late_loads(spark: SparkSession, root: str, spec: Recon
     return out.where(F.col("status_at_cutoff") != F.col("final_status"))
 
 
-# Reference SQL (DuckDB) restating the jobs above over views of the input tables.
+# Equivalent SQL (DuckDB) restating the jobs above over views of the input tables.
 RECONCILE_ALL_DAYS_SQL = reconciliation_sql("SELECT * FROM summary")
 
 SOURCE_DAY_TOTALS_SQL = reconciliation_sql(

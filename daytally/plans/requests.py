@@ -122,7 +122,7 @@ def request_date_extractor(spark: SparkSession, root: str, holdout_modulus: int
     return model.predict(held.where(F.col("tool_args").isNotNull()))
 
 
-# Reference SQL (DuckDB) restating the request jobs over a view of the log.
+# Equivalent SQL (DuckDB) restating the request jobs over a view of the log.
 _MONTHS = "january|february|march|april|may|june|july|august|september|october|november|december"
 
 RESOLVED_REQUESTS_SQL = r"""

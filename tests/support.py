@@ -1,4 +1,4 @@
-"""Helpers shared by the tests: DuckDB reference runs and order-free comparison."""
+"""Helpers shared by the tests: DuckDB runs of the equivalent SQL and order-free comparison."""
 
 from __future__ import annotations
 

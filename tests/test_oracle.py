@@ -1,4 +1,4 @@
-"""Every job with a stateable result is compared, row for row, with its reference SQL
+"""Every job with a stateable result is compared, row for row, with its equivalent SQL
 run in DuckDB over the same Parquet tables."""
 
 import pytest
@@ -62,7 +62,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, name, which):
+def test_matches_equivalent_sql(spark, data_root, name, which):
     job, sql = CASES[name]
     root = f"{data_root}/{which}"
     assert_same_rows(job(spark, root), sql, root)
