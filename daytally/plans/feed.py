@@ -260,6 +260,9 @@ __all__ = [
     "stray_feed_files",
     "file_landing_lag",
     "feed_file_profile",
+    "write_typed_feed",
+    "quarantine_invalid_rows",
+    "files_to_set_aside",
 ]
 
 

@@ -67,3 +67,12 @@ def test_key_pairing_adds_no_shuffle_after_aggregation(spark, sf0001):
     on_keys = re.findall(r"Exchange hashpartitioning\(business_date#\d+, order_id#\d+, product_id#\d+", text)
     assert len(on_keys) == 2
     assert "SortMergeJoin" in text
+
+
+def test_command_line_lists_every_folder_job():
+    from daytally.__main__ import jobs
+
+    names = jobs()
+    for name in ("reconcile_all_days", "line_item_diff", "answer_requests", "approx_hot_products", "feed_header_check"):
+        assert name in names
+    assert not [n for n in names if n.startswith("_") or n.startswith("write_")]
