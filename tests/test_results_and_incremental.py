@@ -45,3 +45,18 @@ def test_incremental_equals_full_reconciliation(spark, sf001):
 def test_write_reconciliation_round_trip(spark, sf0001, scratch_dir):
     table = R.write_reconciliation(spark, sf0001, f"{scratch_dir}/recon")
     assert _rows(table.read().select(*R.reconcile_all_days(spark, sf0001).columns)) == _rows(R.reconcile_all_days(spark, sf0001))
+
+
+def test_refresh_can_run_again_without_changing_the_table(spark, sf0001, scratch_dir):
+    from daytally.sources.tables import SourceTables
+
+    since = dt.datetime(2024, 6, 30, tzinfo=dt.timezone.utc)
+    t = SourceTables.from_folder(spark, sf0001)
+    results = ResultsTable(spark, f"{scratch_dir}/results")
+    results.upsert(R.as_of_summary(t, since))
+    R.refresh_results(results, t, since)
+    once = _rows(results.read())
+    # A second run, as after a stop between the merge and the hand-off, changes nothing.
+    R.refresh_results(results, t, since)
+    assert _rows(results.read()) == once
+    assert once == _rows(R.reconcile_all_days(spark, sf0001).select(*results.read().columns))
