@@ -17,7 +17,8 @@ from daytally.operators.reconcile import Reconciliation
 from daytally.plans.base_sql import reconciliation_sql
 from daytally.sinks.results import ResultsTable, scratch_folder
 from daytally.sources import feed as S
-from daytally.sources.tables import SourceTables
+from daytally.sources.csv import read_daily_csv
+from daytally.sources.tables import SourceTables, read_table
 from daytally.spec import DEFAULT_SPEC, ReconSpec
 
 
@@ -313,3 +314,23 @@ def write_reconciliation(spark: SparkSession, root: str, results_path: str, spec
     results = ResultsTable(spark, results_path)
     results.upsert(reconcile_all_days(spark, root, spec))
     return results
+
+
+def reconcile_csv_drops(
+    spark: SparkSession,
+    landing_root: str,
+    listing: DataFrame,
+    table_name: str,
+    dates=None,
+    spec: ReconSpec = DEFAULT_SPEC,
+) -> Reconciliation:
+    """Reconcile real CSV drops in ``landing_root`` against the processed table
+    ``table_name`` read through the catalog.
+
+    ``listing`` names the landed files and their header lines; each file is read by
+    its own header names (see :func:`daytally.sources.csv.read_daily_csv`), and with
+    ``dates`` only those days' files and table rows are read.
+    """
+    rows = read_daily_csv(spark, landing_root, listing, dates, spec)
+    feed = rows.withColumn("line_no", F.lit(None).cast("long")).drop("business_date")
+    return Reconciliation(feed, listing, read_table(spark, table_name), spec, dates)

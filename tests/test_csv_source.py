@@ -93,3 +93,37 @@ def test_landing_listing_reads_metadata_only(spark, landing):
     assert rows["Sales_Out_240529.csv"].size_bytes > 0 and rows["Sales_Out_240529.csv"].landed_at is not None
     plan = landing_listing(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert "content" not in plan.split("ReadSchema:")[-1].split("\n")[0]
+
+
+def test_csv_drops_reconcile_like_the_feed_table(spark, scratch_dir):
+    import csv
+    import io
+
+    from daytally.plans.reconcile import reconcile_all_days, reconcile_csv_drops
+    from tests.fixture_days import HEADER, feed_rows, listing_rows, write_tables
+
+    root = write_tables(spark, f"{scratch_dir}/tables")
+    by_file = {}
+    for name, _, o, p, st, q, r, _memo in feed_rows():
+        by_file.setdefault(name, []).append((o, p, st, q, r))
+    # One file per landed day; the column order of one file is changed on purpose.
+    for name, _, header in listing_rows():
+        cols = header.split(",")
+        if name == "Sales_Out_240527.csv":
+            cols = ["revenue", "transaction_status", "order_id", "quantity", "product_id"]
+        buf = io.StringIO()
+        w = csv.writer(buf, lineterminator="\n")
+        w.writerow(cols)
+        for o, p, st, q, r in by_file.get(name, []):
+            values = dict(zip(HEADER.split(","), (o, p, st, q, r)))
+            w.writerow(["" if values[c] is None else values[c] for c in cols])
+        _write(f"{scratch_dir}/{name}", buf.getvalue())
+    listing = spark.read.parquet(f"{root}/feed_files.parquet")
+    listing = listing.withColumn(
+        "header", F.when(F.col("file_name") == "Sales_Out_240527.csv", "revenue,transaction_status,order_id,quantity,product_id")
+        .otherwise(F.col("header"))
+    )
+    spark.read.parquet(f"{root}/settled_data.parquet").write.mode("overwrite").saveAsTable("csv_drop_settled")
+    got = reconcile_csv_drops(spark, scratch_dir, listing, "csv_drop_settled").summary
+    want = reconcile_all_days(spark, root)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
