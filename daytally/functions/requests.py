@@ -26,8 +26,9 @@ MONTH_NAMES = (
     "july", "august", "september", "october", "november", "december",
 )
 
+# A month name counts when no letter, digit or underscore (in any script) precedes it.
 MONTH_DAY_REGEX = (
-    r"(?i)\b(" + "|".join(MONTH_NAMES) + r") ([0-9]+)(?:st|nd|rd|th)?(?:, +([0-9]{4}))?"
+    r"(?i)(?:^|[^\p{L}\p{N}_])(" + "|".join(MONTH_NAMES) + r") ([0-9]+)(?:st|nd|rd|th)?(?:, +([0-9]{4}))?"
 )
 
 

@@ -134,7 +134,7 @@ p AS (
                AND regexp_full_match(json_extract_string(TRY_CAST(request AS JSON), '$.target_date'), '[0-9]{6}')
               THEN json_extract_string(TRY_CAST(request AS JSON), '$.target_date') END AS jt,
          CASE WHEN regexp_full_match(trim(request), '[0-9]{6}') THEN trim(request) END AS tk,
-         regexp_extract(request, '(?i)\b(__MONTHS__) ([0-9]+)(?:st|nd|rd|th)?(?:, +([0-9]{4}))?', ['m', 'd', 'y']) AS md
+         regexp_extract(request, '(?i)(?:^|[^\p{L}\p{N}_])(__MONTHS__) ([0-9]+)(?:st|nd|rd|th)?(?:, +([0-9]{4}))?', ['m', 'd', 'y']) AS md
   FROM r
 ), f AS (
   SELECT *,
