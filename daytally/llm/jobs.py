@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.llm import language, quality
+from daytally.llm.near_duplicates import near_duplicates
 
 GOOD = 0.7
 
@@ -32,3 +33,10 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     held_out = remainder(3) == 1
     found = language.detect_language(docs, language.sample_languages(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's group of near duplicates and whether it is the one to keep."""
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    found = near_duplicates(docs, words=4)
+    return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
