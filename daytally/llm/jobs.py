@@ -3,11 +3,14 @@ folder, each with the parameters used in production."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.llm import language, quality
 from daytally.llm.near_duplicates import near_duplicates
+from daytally.llm.packing import pack
 
 GOOD = 0.7
 
@@ -40,3 +43,13 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     docs = spark.read.parquet(f"{root}/documents.parquet")
     found = near_duplicates(docs, words=4)
     return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def tokenizer_file(name: str) -> str:
+    """The file ``name`` in the folder of tokenizers that every Python process is told of."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's tokens packed into sequences of 2048."""
+    return pack(spark.read.parquet(f"{root}/documents.parquet"), tokenizer_file("word_bpe_49k.json"))
