@@ -4,6 +4,7 @@ folder, each with the parameters used in production."""
 from __future__ import annotations
 
 import os
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from daytally.llm import language, quality
 from daytally.llm.near_duplicates import near_duplicates
 from daytally.llm.packing import pack
+from daytally.llm.token_counts import count_tokens
+from daytally.operators.lineage import checkpoint_root
 
 GOOD = 0.7
 
@@ -53,3 +56,11 @@ def tokenizer_file(name: str) -> str:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every document's tokens packed into sequences of 2048."""
     return pack(spark.read.parquet(f"{root}/documents.parquet"), tokenizer_file("word_bpe_49k.json"))
+
+
+def document_token_counts(spark: SparkSession, root: str, most: int = 4096) -> DataFrame:
+    """Every document's token count and whether it exceeds ``most``.  The cache is a new one, so
+    that all texts are encoded; a scheduled run names a lasting folder instead."""
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    counts = count_tokens(docs, tokenizer_file("piece_bpe_32k.model"), f"{checkpoint_root(docs)}/token-counts-{uuid4()}")
+    return counts.withColumn("over_limit", F.col("n_tokens") > most)
