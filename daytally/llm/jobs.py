@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from daytally.llm import language, quality
 from daytally.llm.near_duplicates import near_duplicates
 from daytally.llm.packing import pack
+from daytally.llm.private_data import find_private_data, learn
 from daytally.llm.token_counts import count_tokens
 from daytally.operators.lineage import checkpoint_root
 
@@ -64,3 +65,9 @@ def document_token_counts(spark: SparkSession, root: str, most: int = 4096) -> D
     docs = spark.read.parquet(f"{root}/documents.parquet")
     counts = count_tokens(docs, tokenizer_file("piece_bpe_32k.model"), f"{checkpoint_root(docs)}/token-counts-{uuid4()}")
     return counts.withColumn("over_limit", F.col("n_tokens") > most)
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """The personal data and secrets in every document."""
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    return find_private_data(docs, learn(docs))
