@@ -10,11 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.llm import language, quality
+from daytally.llm.fingerprints import fingerprints, likeness, written
 from daytally.llm.near_duplicates import near_duplicates
+from daytally.llm.numbering import numbered
 from daytally.llm.packing import pack
 from daytally.llm.private_data import find_private_data, learn
+from daytally.llm.sharding import layout, shard_of, with_region
 from daytally.llm.token_counts import count_tokens
-from daytally.operators.lineage import checkpoint_root
+from daytally.operators.lineage import checkpoint_root, materialize
 
 GOOD = 0.7
 
@@ -71,3 +74,53 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """The personal data and secrets in every document."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
     return find_private_data(docs, learn(docs))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's shard out of 24, its place there, and its shard once another region with
+    one shard is added."""
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    text, tree = F.coalesce(F.col("text"), F.lit("")), layout(24)
+    rows = docs.select(
+        "doc_id",
+        (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        shard_of(F.col("doc_id"), tree).alias("shard"),
+        shard_of(F.col("doc_id"), with_region(tree)).alias("grown_shard"),
+    )
+    placed = numbered(materialize(rows), ["doc_id"], "slot", within="shard")
+    return placed.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's fingerprint beside that of an edited version, whose last quarter is
+    replaced by the beginning of the next document, and how alike they are."""
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    sizes = materialize(docs.select("doc_id", F.char_length("text").cast("long").alias("n_chars")))
+    order = materialize(numbered(sizes, ["doc_id"], "place"))
+    count = order.count()
+    following = order.select(F.pmod(F.col("place") - 1, F.lit(max(count, 1))).alias("place"), F.col("doc_id").alias("next_id"))
+    links = materialize(order.join(following, "place").select("doc_id", "n_chars", "next_id", F.floor(F.col("n_chars") / 4).alias("cut")))
+
+    heads = docs.join(links.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("before"), "cut"), "doc_id")
+    heads = heads.select(F.col("before").alias("doc_id"), F.expr("substring(text, 1, int(cut))").alias("head"))
+    edited = F.concat(F.expr("substring(text, 1, int(n_chars - cut))"), "head")
+    both = docs.join(links, "doc_id").join(heads, "doc_id").select("doc_id", "next_id", "n_chars", "text", edited.alias("edited"))
+
+    versions = both.select("doc_id", F.posexplode(F.array("text", "edited")).alias("version", "text"))
+    samples = materialize(fingerprints(versions, ["doc_id", "version"], "text"))
+    own = samples.where("version = 0").select("doc_id", F.col("samples").alias("own"))
+    changed = samples.where("version = 1").select("doc_id", F.col("samples").alias("changed"))
+    near = own.select(F.col("doc_id").alias("next_id"), F.col("own").alias("next"))
+    rows = both.select("doc_id", "next_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"))
+    rows = rows.join(own, "doc_id", "left").join(changed, "doc_id", "left").join(near, "next_id", "left")
+    return rows.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        written(F.col("own")).alias("fingerprint"),
+        written(F.col("changed")).alias("edited_fingerprint"),
+        likeness(F.col("own"), F.col("changed")).alias("near_edited"),
+        likeness(F.col("own"), F.col("next")).alias("near_next"),
+    )
