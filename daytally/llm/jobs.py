@@ -17,6 +17,7 @@ from daytally.llm.packing import pack
 from daytally.llm.private_data import find_private_data, learn
 from daytally.llm.sharding import layout, shard_of, with_region
 from daytally.llm.token_counts import count_tokens
+from daytally.llm.top_k import top_products, usable
 from daytally.operators.lineage import checkpoint_root, materialize
 
 GOOD = 0.7
@@ -124,3 +125,11 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
         likeness(F.col("own"), F.col("changed")).alias("near_edited"),
         likeness(F.col("own"), F.col("next")).alias("near_next"),
     )
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five largest inner products of every fiftieth embedding with all others, in whole
+    numbers of 1/256."""
+    rows = spark.read.parquet(f"{root}/embeddings.parquet").where(usable(F.col("embedding")))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    return top_products(rows.select("vec_id", whole.alias("vector")), F.col("vec_id") % 50 == 0, 5)
