@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.llm import language, quality
+from daytally.llm.byte_pairs import check_round_trip
 from daytally.llm.fingerprints import fingerprints, likeness, written
 from daytally.llm.near_duplicates import near_duplicates
 from daytally.llm.numbering import numbered
@@ -133,3 +134,8 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     rows = spark.read.parquet(f"{root}/embeddings.parquet").where(usable(F.col("embedding")))
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
     return top_products(rows.select("vec_id", whole.alias("vector")), F.col("vec_id") % 50 == 0, 5)
+
+
+def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's byte-level tokens and what they decode to, as digests."""
+    return check_round_trip(spark.read.parquet(f"{root}/documents.parquet"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
