@@ -165,3 +165,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     parts = connected_components(links).withColumnRenamed("node", "id")
     found = materialize(classes.join(parts, "id", "left").select(*one, F.coalesce("component", "id").alias("component_id")))
     return signed.join(found, one, "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
+
+
+def one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs``, with all their columns, without near duplicates: of each group the
+    document with the smallest ``doc_id`` stays.  Rows that repeat a ``doc_id`` are one document.
+    Rows without a ``doc_id`` all stay."""
+    kept = near_duplicates(docs, words, percent).where("doc_id = component_id").select("doc_id").distinct()
+    named = docs.where(F.col("doc_id").isNotNull()).join(materialize(kept), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return named.unionByName(docs.where(F.col("doc_id").isNull()))

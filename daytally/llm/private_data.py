@@ -227,3 +227,14 @@ def find_private_data(docs: DataFrame, model: PrivateData) -> DataFrame:
         return [list(column) for column in zip(*rows, strict=True)] or [[]] * len(columns)
 
     return with_results(docs, "doc_id", "text", columns, work)
+
+
+def redact(docs: DataFrame, model: PrivateData) -> DataFrame:
+    """The same rows and columns with private strings in ``text`` replaced by their kind."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches, "text"):
+            texts = pa.array([model.redacted(t) for t in batch.column("text").to_pylist()], batch.schema.field("text").type)
+            yield batch.set_column(batch.schema.get_field_index("text"), batch.schema.field("text"), texts)
+
+    return docs.mapInArrow(run, docs.schema)
