@@ -21,7 +21,7 @@ def day_token(file_name: Column | str, spec: ReconSpec = DEFAULT_SPEC) -> Column
 def parse_period(token: Column | str, spec: ReconSpec = DEFAULT_SPEC) -> Column:
     """Read a ``yyMMdd`` token as a date (years 2000-2099); NULL when it is not a real date."""
     tok = F.col(token) if isinstance(token, str) else token
-    return F.when(tok.rlike("^[0-9]{6}$"), F.try_to_date(tok, spec.token_format))
+    return F.when(tok.rlike(r"^[0-9]{6}\z"), F.try_to_date(tok, spec.token_format))
 
 
 def format_period(date: Column | str, spec: ReconSpec = DEFAULT_SPEC) -> Column:

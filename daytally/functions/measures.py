@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from daytally.spec import DEFAULT_SPEC, ReconSpec
 
-PLAIN_DECIMAL = "^[+-]?[0-9]+([.][0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+([.][0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -27,15 +27,15 @@ def is_plain_decimal(text: Column | str) -> Column:
 
 
 def parse_measure(text: Column | str, spec: ReconSpec = DEFAULT_SPEC) -> Column:
-    """The text as ``DECIMAL(18,4)`` when it is a plain decimal, otherwise NULL."""
+    """The text as a decimal of the spec's input type when it is a plain decimal, otherwise NULL."""
     t = _col(text)
     return F.when(is_plain_decimal(t), F.trim(t).try_cast(spec.input_type))
 
 
-def is_invalid_measure(text: Column | str, spec: ReconSpec = DEFAULT_SPEC) -> Column:
-    """True exactly when the text is non-NULL and not a plain decimal that fits the input type."""
+def is_invalid_measure(text: Column | str) -> Column:
+    """True exactly when the text is non-NULL and not a plain decimal, however long."""
     t = _col(text)
-    return t.isNotNull() & parse_measure(t, spec).isNull()
+    return t.isNotNull() & ~is_plain_decimal(t)
 
 
 def round_measure(value: Column | str, spec: ReconSpec = DEFAULT_SPEC) -> Column:

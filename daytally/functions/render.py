@@ -29,15 +29,7 @@ def result_json(spec: ReconSpec = DEFAULT_SPEC) -> Column:
     """
     token = F.col("token")
     error = F.to_json(
-        F.struct(
-            F.concat(
-                F.lit("Could not load source file for date "),
-                F.coalesce(token, F.lit("NULL")),
-                F.lit(": "),
-                F.coalesce(F.concat(F.lit(spec.file_prefix), token, F.lit(spec.file_suffix)), F.lit("no file name")),
-                F.lit(" has not arrived or is empty."),
-            ).alias("error")
-        )
+        F.struct(F.format_string("%s: no day can be reconciled for this token, as no filled day file was found for it", F.coalesce(token, F.lit("none"))).alias("error"))
     )
     match = F.to_json(
         F.struct(F.lit("match").alias("status"), token.alias("date"), F.lit(MATCH_MESSAGE).alias("message"))
@@ -53,12 +45,8 @@ def result_json(spec: ReconSpec = DEFAULT_SPEC) -> Column:
         F.col("volume_variance").alias("volume_variance"),
         F.col("details").alias("mismatched_orders"),
     ]
-    notice = F.concat(
-        F.lit("mismatched_orders holds the first "),
-        F.lit(str(spec.max_details)),
-        F.lit(" of "),
-        F.col("detail_count").cast("string"),
-        F.lit(" mismatched orders, sorted by order_id and product_id"),
+    notice = F.format_string(
+        f"list cut after {spec.max_details} entries; the day has %s", F.col("detail_count").cast("string")
     ).alias("truncation_notice")
     mismatch = F.to_json(F.struct(*fields), _KEEP_NULLS)
     mismatch_cut = F.to_json(F.struct(*fields, notice), _KEEP_NULLS)
@@ -70,78 +58,37 @@ def result_json(spec: ReconSpec = DEFAULT_SPEC) -> Column:
     )
 
 
-def _title_day() -> Column:
-    return F.coalesce(F.date_format("business_date", "MMMM d, yyyy"), F.lit("the requested day"))
+def _day_heading() -> Column:
+    """The day as a bold heading, such as **2024-05-27 (Mon)**."""
+    return F.coalesce(F.concat(F.lit("**"), F.date_format("business_date", "yyyy-MM-dd (EEE)"), F.lit("**")), F.lit("**No valid day**"))
 
 
 def not_arrived_report() -> Column:
-    """Markdown for a day whose source file has not arrived (or no real day was asked)."""
-    return F.concat(
-        F.lit("The daily CSV source file for "),
-        _title_day(),
-        F.lit(" has not been dropped into the landing folder yet, so the day cannot be reconciled."),
-    )
+    """Markdown for a day without a source file, or for a request that names no real day."""
+    return F.concat(_day_heading(), F.lit(" - error: nothing to reconcile, since no source file has arrived."))
+
+
+def _side_by_side(name: str) -> Column:
+    """A bullet with both sides' total of a measure and their difference."""
+    values = [_num(F.col(c)) for c in (f"source_{name}", f"table_{name}", f"{name}_variance")]
+    return F.format_string(f"- {name.capitalize()}: %s in the file, %s in the table, variance %s", *values)
 
 
 def markdown_report(spec: ReconSpec = DEFAULT_SPEC) -> Column:
     """A short Markdown report over the same columns as :func:`result_json`, with
-    ``business_date`` for the title."""
-    day = _title_day()
-    error = not_arrived_report()
-    match = F.concat(F.lit("All settled transactions match for "), day, F.lit("."))
-    rows = F.array_join(
-        F.transform(
-            F.col("details"),
-            lambda r: F.concat(
-                F.lit("| "),
-                F.concat_ws(
-                    " | ",
-                    _cell(r["order_id"]),
-                    _cell(r["product_id"]),
-                    _num(r["source_volume"]),
-                    _num(r["table_volume"]),
-                    _num(r["source_revenue"]),
-                    _num(r["table_revenue"]),
-                ),
-                F.lit(" |"),
-            ),
-        ),
-        "\n",
-    )
-    table = F.when(
-        F.size("details") > 0,
-        F.concat(
-            F.lit("\n\n**Mismatched Orders:**\n\n| Order ID | Product ID | Source Vol | Table Vol | Source Rev | Table Rev |\n"
-                  "|---|---|---|---|---|---|\n"),
-            rows,
-            F.when(
-                F.col("truncated"),
-                F.concat(
-                    F.lit(f"\n\n_Showing the first {spec.max_details} of "),
-                    F.col("detail_count").cast("string"),
-                    F.lit(" mismatched orders._"),
-                ),
-            ).otherwise(F.lit("")),
-        ),
-    ).otherwise(
-        F.lit("\n\nNo order-product pair found on both sides differs; the variance comes from keys on one side only or from NULL measures.")
-    )
-    mismatch = F.concat(
-        F.lit("The reconciliation for "),
-        day,
-        F.lit(" shows a mismatch.\n\n* **Source Revenue:** "),
-        _num(F.col("source_revenue")),
-        F.lit(" | **Table Revenue:** "),
-        _num(F.col("table_revenue")),
-        F.lit(" (Variance: "),
-        _num(F.col("revenue_variance")),
-        F.lit(")\n* **Source Volume:** "),
-        _num(F.col("source_volume")),
-        F.lit(" units | **Table Volume:** "),
-        _num(F.col("table_volume")),
-        F.lit(" units (Variance: "),
-        _num(F.col("volume_variance")),
-        F.lit(" units)"),
-        table,
-    )
-    return F.when(F.col("status") == "match", match).when(F.col("status") == "mismatch", mismatch).otherwise(error)
+    ``business_date`` for the heading."""
+    fields = ("order_id", "product_id", "source_volume", "table_volume", "source_revenue", "table_revenue")
+    headings = ("Order ID", "Product ID", "Source Vol", "Table Vol", "Source Rev", "Table Rev")
+
+    def line(cells: list[Column]) -> Column:
+        return F.concat(F.lit("| "), F.concat_ws(" | ", *cells), F.lit(" |"))
+
+    lines = F.transform("details", lambda r: line([(_cell if f.endswith("_id") else _num)(r[f]) for f in fields]))
+    top = F.array(line([F.lit(h) for h in headings]), line([F.lit("---")] * len(headings)))
+    cut = F.when(F.col("truncated"), F.format_string("\n\nThe table is cut: %s of %s entries.", F.size("details").cast("string"), F.col("detail_count").cast("string")))
+    table = F.when(F.size("details") > 0, F.concat(F.array_join(F.concat(top, lines), "\n"), F.coalesce(cut, F.lit(""))))
+    no_table = F.lit("Every order and product that both sides hold agrees; look for keys that one side lacks.")
+    bullets = F.concat_ws("\n", *[_side_by_side(m.name) for m in reversed(spec.measures)])
+    mismatch = F.concat_ws("\n\n", F.concat(_day_heading(), F.lit(" - mismatch")), bullets, F.coalesce(table, no_table))
+    match = F.concat(_day_heading(), F.lit(" - all settled transactions match."))
+    return F.when(F.col("status") == "match", match).when(F.col("status") == "mismatch", mismatch).otherwise(not_arrived_report())

@@ -26,9 +26,10 @@ MONTH_NAMES = (
     "july", "august", "september", "october", "november", "december",
 )
 
-# A month name counts when no letter, digit or underscore (in any script) precedes it.
+# A month name counts when no letter, digit or underscore (in any script) precedes it and a
+# day of one or two digits follows; "May 2024" names no day.
 MONTH_DAY_REGEX = (
-    r"(?i)(?:^|[^\p{L}\p{N}_])(" + "|".join(MONTH_NAMES) + r") ([0-9]+)(?:st|nd|rd|th)?(?:, +([0-9]{4}))?"
+    r"(?i)(?:^|[^\p{L}\p{N}_])(" + "|".join(MONTH_NAMES) + r") ([0-9]{1,2})(?![0-9])(?:st|nd|rd|th)?(?:, +([0-9]{4}))?"
 )
 
 
@@ -38,7 +39,7 @@ def json_target_token(text: Column) -> Column:
     is_object = F.schema_of_variant(v).startswith("OBJECT")
     field = F.try_variant_get(v, "$.target_date", "string")
     is_string = F.schema_of_variant(F.try_variant_get(v, "$.target_date", "variant")) == "STRING"
-    return F.when(is_object & is_string & field.rlike("^[0-9]{6}$"), field)
+    return F.when(is_object & is_string & field.rlike(r"^[0-9]{6}\z"), field)
 
 
 def month_index(name: Column) -> Column:
@@ -54,7 +55,7 @@ def with_request_date(df, text: str = "request", asked_at: str = "asked_at"):
     t = F.col(text)
     staged = (
         df.withColumn("_json_token", json_target_token(t))
-        .withColumn("_token", F.when(F.trim(t).rlike("^[0-9]{6}$"), F.trim(t)))
+        .withColumn("_token", F.when(F.trim(t).rlike(r"^[0-9]{6}\z"), F.trim(t)))
         # regexp_extract reads groups of the first match, so all three come from one match.
         .withColumn("_month", F.regexp_extract(t, MONTH_DAY_REGEX, 1))
         .withColumn("_day", F.regexp_extract(t, MONTH_DAY_REGEX, 2))
@@ -69,7 +70,7 @@ def with_request_date(df, text: str = "request", asked_at: str = "asked_at"):
     month = month_index(F.col("_month"))
     day = F.col("_day")
     spelled = F.try_to_date(
-        F.concat_ws("-", year, F.lpad(month.cast("string"), 2, "0"), F.when(F.length(day) <= 2, F.lpad(day, 2, "0"))),
+        F.concat_ws("-", year, F.lpad(month.cast("string"), 2, "0"), F.lpad(day, 2, "0")),
         "yyyy-MM-dd",
     )
     date = (

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.functions.dates import hours_after_day_end, utc_date
-from daytally.functions.measures import parse_measure, round_measure
+from daytally.functions.measures import is_invalid_measure, parse_measure, round_measure
 from daytally.plans.base_sql import reconciliation_sql
+from daytally.sinks.results import StoredRuns
 from daytally.sources import feed as S
 from daytally.sources.tables import SourceTables
 from daytally.spec import DEFAULT_SPEC, ReconSpec
@@ -27,22 +28,26 @@ def load_daily_feed(spark: SparkSession, root: str, spec: ReconSpec = DEFAULT_SP
     """Rows of every landed day file, typed: business date from the file name, decimal
     measures, and an invalid flag for measure text that is not a plain decimal."""
     t = SourceTables.from_folder(spark, root)
-    return S.typed_feed(t.sales_feed, spec, t.feed_files)
+    return as_rows(S.typed_feed(t.sales_feed, spec, t.feed_files), spec)
+
+
+def as_rows(typed: DataFrame, spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:
+    """Typed feed rows with measures of the processed table's type (NULL if too large for it)."""
+    return typed.withColumns({m.feed_column: F.col(m.feed_column).try_cast(spec.row_type) for m in spec.measures})
 
 
 def write_typed_feed(spark: SparkSession, root: str, out_path: str, spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:
-    """Store the typed feed partitioned by business day (re-running a day replaces
-    it) and return the per-file report of invalid measures."""
-    t = SourceTables.from_folder(spark, root)
-    typed = S.typed_feed(t.sales_feed, spec, t.feed_files)
-    (
-        typed.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("business_date")
-        .parquet(out_path)
-    )
-    stored = spark.read.parquet(out_path)
-    return stored.groupBy("business_date", "file_name").agg(
+    """Store the typed feed, partitioned by business day, as the new content of the table at
+    ``out_path``, and return the per-file report of invalid measures.
+
+    Rows are brought together by day before they are written, a busy day in several parts, so
+    a day has few files.
+    """
+    stored = StoredRuns(spark, out_path)
+    part = F.pmod(F.xxhash64("line_no"), F.lit(8))
+    rows = load_daily_feed(spark, root, spec).repartition("business_date", part)
+    stored.replace(rows, partition_by="business_date")
+    return stored.read().groupBy("business_date", "file_name").agg(
         F.count(F.lit(1)).alias("row_count"), F.count(F.when(F.col("invalid"), 1)).alias("invalid_rows")
     )
 
@@ -51,7 +56,7 @@ def settled_feed_rows(spark: SparkSession, root: str, spec: ReconSpec = DEFAULT_
     """Settled rows of day files with blank or broken measures filled with zero and flagged."""
     t = SourceTables.from_folder(spark, root)
     typed = S.typed_feed(t.sales_feed, spec, t.feed_files)
-    return S.settled_rows(typed, spec).select(
+    return as_rows(S.settled_rows(typed, spec), spec).select(
         "business_date", "file_name", "line_no", *spec.key_columns, *[m.feed_column for m in spec.measures], "invalid"
     )
 
@@ -97,8 +102,7 @@ def invalid_measure_rows(spark: SparkSession, root: str, spec: ReconSpec = DEFAU
     t = SourceTables.from_folder(spark, root)
     rows = S.day_file_rows(t.sales_feed, spec, t.feed_files)
     q, r = (m.feed_column for m in spec.measures)
-    bad_q = F.col(q).isNotNull() & parse_measure(q, spec).isNull()
-    bad_r = F.col(r).isNotNull() & parse_measure(r, spec).isNull()
+    bad_q, bad_r = is_invalid_measure(q), is_invalid_measure(r)
     return rows.select(
         "business_date",
         "file_name",
@@ -112,12 +116,11 @@ def invalid_measure_rows(spark: SparkSession, root: str, spec: ReconSpec = DEFAU
 
 
 def quarantine_invalid_rows(spark: SparkSession, root: str, out_path: str, spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:
-    """Store the invalid-measure rows in their own table, partitioned by business day,
-    and return it as stored."""
-    invalid_measure_rows(spark, root, spec).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("business_date").parquet(out_path)
-    return spark.read.parquet(out_path)
+    """Store the invalid-measure rows as the new content of their own table, and return it as
+    stored.  Rows that a corrected file no longer has leave the table."""
+    stored = StoredRuns(spark, out_path)
+    stored.replace(invalid_measure_rows(spark, root, spec).repartition("business_date"), partition_by="business_date")
+    return stored.read()
 
 
 def files_to_set_aside(feed_files: DataFrame, spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:

@@ -65,7 +65,7 @@ def day_file_rows(sales_feed: DataFrame, spec: ReconSpec = DEFAULT_SPEC, listing
 def typed_feed(sales_feed: DataFrame, spec: ReconSpec = DEFAULT_SPEC, listing: DataFrame | None = None) -> DataFrame:
     """Rows of day files typed for reconciliation.
 
-    Keys and status stay exactly as written.  Measures become ``DECIMAL(18,4)`` when
+    Keys and status stay exactly as written.  Measures become decimals when
     their trimmed text is a plain decimal, NULL otherwise; ``invalid`` is true exactly
     when a non-NULL measure text is not a plain decimal.
     """
@@ -73,7 +73,7 @@ def typed_feed(sales_feed: DataFrame, spec: ReconSpec = DEFAULT_SPEC, listing: D
     measure_cols = [parse_measure(m.feed_column, spec).alias(m.feed_column) for m in spec.measures]
     invalid = F.lit(False)
     for m in spec.measures:
-        invalid = invalid | is_invalid_measure(m.feed_column, spec)
+        invalid = invalid | is_invalid_measure(m.feed_column)
     return rows.select(
         "business_date",
         "file_name",

@@ -40,7 +40,9 @@ class ReconSpec:
     table_date_column: str = "settlement_date"
     table_loaded_column: str = "loaded_at"
     # Measures are parsed into this type before summing, so sums are exact.
-    input_precision: int = 18
+    input_precision: int = 28
+    # Typed feed rows are handed on with this precision, which the processed table has too.
+    row_precision: int = 18
     input_scale: int = 4
     # Rounded totals are reported with this type.
     output_precision: int = 38
@@ -62,6 +64,10 @@ class ReconSpec:
     def input_type(self) -> DecimalType:
         return DecimalType(self.input_precision, self.input_scale)
 
+    @property
+    def row_type(self) -> DecimalType:
+        return DecimalType(self.row_precision, self.input_scale)
+
     @property
     def output_type(self) -> DecimalType:
         return DecimalType(self.output_precision, self.output_scale)
@@ -69,7 +75,7 @@ class ReconSpec:
     @property
     def day_file_regex(self) -> str:
         """Java regex that a whole file name must match to be a day file; group 1 is the token."""
-        return "^" + _quote(self.file_prefix) + "([0-9]{6})" + _quote(self.file_suffix) + "$"
+        return "^" + _quote(self.file_prefix) + "([0-9]{6})" + _quote(self.file_suffix) + r"\z"
 
     def day_file_name(self, token: str) -> str:
         return f"{self.file_prefix}{token}{self.file_suffix}"

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from daytally.functions.requests import MONTH_NAMES, with_request_date
 
 MONTH_DAY = regex.compile(
-    r"(?:^|[^\p{L}\p{N}_])(" + "|".join(MONTH_NAMES) + r") ([0-9]+)(?:st|nd|rd|th)?(?:, +([0-9]{4}))?", regex.I
+    r"(?:^|[^\p{L}\p{N}_])(" + "|".join(MONTH_NAMES) + r") ([0-9]{1,2})(?![0-9])(?:st|nd|rd|th)?(?:, +([0-9]{4}))?", regex.I
 )
 
 
@@ -42,8 +42,6 @@ def expected(text, asked_at):
     month = MONTH_NAMES.index(m.group(1).lower()) + 1
     year = int(m.group(3)) if m.group(3) else asked_at.year
     form = "month_day_year" if m.group(3) else "month_day"
-    if len(m.group(2)) > 2:
-        return form, None
     try:
         return form, dt.date(year, month, int(m.group(2)))
     except ValueError:
