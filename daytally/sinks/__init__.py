@@ -1,5 +1,5 @@
 """Writers for results tables and quarantines."""
 
-from daytally.sinks.results import PARTITION_COLUMN, ResultsTable, scratch_folder, write_partitioned
+from daytally.sinks.results import ResultsTable, StoredRuns, scratch_folder
 
-__all__ = ["PARTITION_COLUMN", "ResultsTable", "scratch_folder", "write_partitioned"]
+__all__ = ["ResultsTable", "StoredRuns", "scratch_folder"]

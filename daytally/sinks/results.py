@@ -1,25 +1,24 @@
-"""Results tables keyed by business day.
-
-A results table is a Parquet folder partitioned by month (one partition per month
-keeps files few and large).  An upsert rewrites only the months it touches: their
-stored rows minus the days being replaced, plus the new rows, written with dynamic
-partition overwrite.  Other months are not read or written.  The overwrite is
-atomic at job commit, so a stopped run replaces nothing and a re-run replaces the
-same days again: no day is lost or repeated.  (On a table format with MERGE the
-same upsert is one statement.)
+"""Stored tables that a stopped write cannot damage.
+
+Every write goes to a folder of its own under ``rows`` and counts only once a line for it has
+been added to ``accepted``, after all its files are in place.  Nothing that was stored before is
+changed or removed, so a stop at any point leaves the last accepted content readable, and running
+the job again simply adds another write.  A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from daytally.operators.lineage import materialize
 
-PARTITION_COLUMN = "result_month"
+ACCEPTED = "run string, number bigint, whole boolean, schema string"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -31,45 +30,71 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: str) -> None:
-    """Replace exactly the partitions present in ``df``; others stay as stored."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by)
-        .parquet(path)
-    )
+class StoredRuns:
+    """The table at ``path`` as a series of accepted writes."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def accepted(self) -> list[Row]:
+        """The writes that make up the content, oldest first: the last one that replaced
+        everything and those after it."""
+        try:
+            runs = self.spark.read.schema(ACCEPTED).parquet(f"{self.path}/accepted").orderBy("number").collect()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []
+        since = max((r["number"] for r in runs if r["whole"]), default=0)
+        return [r for r in runs if r["number"] >= since]
+
+    def write(self, rows: DataFrame, whole: bool, partition_by: str | None = None) -> None:
+        """Add ``rows``; with ``whole`` they replace all content."""
+        run, last = uuid.uuid4().hex, self.accepted()
+        writer = rows.write.partitionBy(partition_by) if partition_by else rows.write
+        writer.parquet(f"{self.path}/rows/{run}")
+        line = [(run, last[-1]["number"] + 1 if last else 1, whole, rows.schema.json())]
+        self.spark.createDataFrame(line, ACCEPTED).coalesce(1).write.mode("append").parquet(f"{self.path}/accepted")
+
+    def replace(self, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Make ``rows`` the whole content."""
+        self.write(rows, True, partition_by)
+
+    def rows_of(self, run: Row) -> DataFrame:
+        """What one accepted write holds, which may be no rows."""
+        schema = StructType.fromJson(json.loads(run["schema"]))
+        return self.spark.read.schema(schema).parquet(f"{self.path}/rows/{run['run']}")
 
+    def read(self) -> DataFrame:
+        """The content after the last replacement."""
+        return self.rows_of(self.accepted()[-1])
 
-class ResultsTable:
-    """A day-keyed results table at ``path``."""
+
+class ResultsTable(StoredRuns):
+    """A results table with one row per value of ``key``, a business day: the latest written."""
+
+    #: After so many writes the content is written anew, so that reads stay quick.
+    MOST_RUNS = 50
 
     def __init__(self, spark: SparkSession, path: str, key: str = "business_date"):
-        self.spark = spark
-        self.path = path
+        super().__init__(spark, path)
         self.key = key
 
-    def _stored(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
-
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace the rows of the days in ``rows``."""
-        rows = rows.withColumn(PARTITION_COLUMN, F.trunc(self.key, "month"))
-        stored = self._stored()
-        if stored is not None:
-            months = rows.select(PARTITION_COLUMN).distinct()
-            kept = (
-                stored.join(months, PARTITION_COLUMN, "left_semi")
-                .join(rows.select(self.key), self.key, "left_anti")
-                .select(*rows.columns)
-            )
-            # Stored before the overwrite, which replaces the very files it reads.
-            rows = materialize(kept.unionByName(rows))
-        write_partitioned(rows.repartition(PARTITION_COLUMN), self.path, PARTITION_COLUMN)
+        self.write(rows, False)
+        if len(self.accepted()) > self.MOST_RUNS:
+            self.replace(materialize(self.read()))
 
     def read(self) -> DataFrame:
-        """The stored rows, without the partition column."""
-        return self.spark.read.parquet(self.path).drop(PARTITION_COLUMN)
+        """The latest row of each day."""
+        parts = [
+            self.rows_of(run).withColumn("_number", F.lit(run["number"]))
+            for run in self.accepted()
+        ]
+        rows = parts[0]
+        for part in parts[1:]:
+            rows = rows.unionByName(part)
+        latest = Window.partitionBy(self.key).orderBy(F.col("_number").desc())
+        return rows.withColumn("_rank", F.row_number().over(latest)).where("_rank = 1").drop("_number", "_rank")

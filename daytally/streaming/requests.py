@@ -1,44 +1,59 @@
 """Answering reconciliation requests as they are logged.
 
-The log is delivered at least once, so a request can come twice, possibly in
-different batches.  Copies are identical rows with the same ``asked_at``, so a
-de-duplication within an event-time watermark drops them with bounded state.  Each
-batch resolves its requests' days and joins them to the day answers, which are
-computed once from the full inputs and stored before the stream starts.  Batches
-are written to a folder named after the batch id, overwritten on replay, so a
-restart never answers a request twice.
+The log is delivered at least once, so a request can come twice, possibly weeks apart, and a
+request can arrive late.  Every batch therefore drops the requests that earlier batches have
+answered, by looking them up among the stored answers.  A batch is written to a folder named
+after its number, and a replayed batch looks only at the batches before it and writes its folder
+anew.  So each request is answered exactly once, whenever it arrives and wherever a run stops.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from daytally.functions.requests import with_request_date
-from daytally.plans.requests import join_answers
+from daytally.plans.requests import join_answers, requested_days
 
 
-def answer_batch(requests: DataFrame, answers: DataFrame) -> DataFrame:
-    """Answers for a batch of (already de-duplicated) requests."""
-    resolved = with_request_date(requests.select("request_id", "request", "asked_at"))
-    return join_answers(resolved, answers)
+def answer_batch(requests: DataFrame, answers: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Answers for the requests of a batch that are not among the ``stored`` answers."""
+    new = requested_days(requests)
+    if stored is not None:
+        new = new.join(stored.select("request_id"), "request_id", "left_anti")
+    return join_answers(new, answers)
 
 
 def start_request_answers(
     requests: DataFrame,
-    answers: DataFrame,
+    answers: Callable[[], DataFrame],
     output_path: str,
     checkpoint_path: str,
-    watermark: str = "7 days",
     available_now: bool = False,
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
-    """Start answering a stream of logged requests into ``output_path``."""
-    deduped = requests.withWatermark("asked_at", watermark).dropDuplicatesWithinWatermark(["request_id"])
+    """Start answering a stream of logged requests into ``output_path``.
+
+    ``answers`` is called for every batch and returns the day answers as they stand then, for
+    example by reading a results table that another job keeps current.
+    """
+    spark = requests.sparkSession
+
+    def earlier(batch_id: int) -> DataFrame | None:
+        try:
+            return spark.read.parquet(output_path).where(F.col("batch_id") < batch_id)
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            return None
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        answer_batch(batch, answers).write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
+        rows = answer_batch(batch, answers(), earlier(batch_id) if batch_id else None)
+        rows.write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
 
-    writer = deduped.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(write)
+    writer = requests.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()

@@ -3,12 +3,13 @@
 from pyspark.sql import functions as F
 
 from daytally.plans import feed as FD
+from daytally.sinks.results import StoredRuns
 
 
 def test_typed_feed_round_trip_and_invalid_report(spark, odd, scratch_dir):
     report = FD.write_typed_feed(spark, odd, f"{scratch_dir}/typed")
     typed = FD.load_daily_feed(spark, odd)
-    assert spark.read.parquet(f"{scratch_dir}/typed").count() == typed.count()
+    assert StoredRuns(spark, f"{scratch_dir}/typed").read().count() == typed.count()
     want = {r.file_name: r.n for r in typed.groupBy("file_name").agg(F.count(F.when(F.col("invalid"), 1)).alias("n")).collect()}
     assert {r.file_name: r.invalid_rows for r in report.collect()} == want
 
