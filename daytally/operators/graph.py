@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from daytally.operators.lineage import materialize
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``edges`` (``src``, ``dst``; undirected);
     ``component`` is the smallest node of the node's component."""
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = materialize(both.where(F.col("src") != F.col("dst")).distinct(), "graph-edges")
     labels = materialize(both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")), "graph-labels")
-    for _ in range(max_rounds):
+    while True:
         from_neighbours = both.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "label"
         )
@@ -34,7 +34,4 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
         labels = jumped
         if changed.limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
-    return labels.select("node", F.col("label").alias("component"))
+            return labels.select("node", F.col("label").alias("component"))

@@ -4,9 +4,8 @@
   for this text?  Logistic regression over hashed words of the request plus
   indicator tokens for the date form the fixed rules find.
 * :func:`fit_date_extractor`: which ``yyMMdd`` token will it pass?  A decision table
-  learned per request form: among candidate dates (the rule date, or the request
-  day minus 0-7 days), the one that matched the model's argument most often in
-  training.  Training is a distributed count per (form, candidate).
+  learned per request form: the rule date, or the request day minus the number of days
+  that occurred most often in training.  Training is a distributed count.
 """
 
 from __future__ import annotations
@@ -24,7 +23,6 @@ from daytally.functions.dates import utc_date
 from daytally.functions.requests import tool_args_date, with_request_date
 
 FEATURE_BITS = 18
-MAX_LOOKBACK_DAYS = 7
 
 
 # Year-less dates are checked against a leap year, so features depend on the text alone.
@@ -65,21 +63,11 @@ def fit_tool_call_classifier(training: DataFrame, label: str = "label") -> ToolC
     words = RegexTokenizer(inputCol="_text", outputCol="_words", pattern="\\W+", toLowercase=True, minTokenLength=1)
     merged = SQLTransformer(statement="SELECT *, concat(_words, _markers) AS _tokens FROM __THIS__")
     tf = HashingTF(inputCol="_tokens", outputCol="features", numFeatures=1 << FEATURE_BITS, binary=True)
-    lr = LogisticRegression(featuresCol="features", labelCol=label, maxIter=25, regParam=0.001)
+    lr = LogisticRegression(featuresCol="features", labelCol=label, maxIter=100, regParam=0.001)
     model = Pipeline(stages=[words, merged, tf, lr]).fit(request_features(training))
     return ToolCallClassifier(model)
 
 
-def _candidates(resolved: DataFrame) -> DataFrame:
-    day = utc_date("asked_at")
-    cands = [F.struct(F.lit("rule").alias("name"), F.col("business_date").alias("date"))]
-    cands += [
-        F.struct(F.lit(f"asked_minus_{k}").alias("name"), F.date_sub(day, k).alias("date"))
-        for k in range(MAX_LOOKBACK_DAYS + 1)
-    ]
-    return resolved.withColumn("_cand", F.explode(F.array(*cands)))
-
-
 def _form_key() -> F.Column:
     return F.concat(
         F.coalesce(F.col("form"), F.lit("none")), F.when(F.col("business_date").isNull(), F.lit(":no_date")).otherwise("")
@@ -88,25 +76,33 @@ def _form_key() -> F.Column:
 
 @dataclass
 class DateExtractor:
-    table: DataFrame  # form_key, candidate name
+    """``table``: for each form key how often the rule date was right in training
+    (``rule_hits``), the commonest ``lag`` in days from the argument to the request, and how
+    often it occurred (``lag_hits``)."""
+
+    table: DataFrame
 
     def predict(self, requests: DataFrame) -> DataFrame:
-        """``request_id, predicted_token`` for each request."""
+        """``request_id, predicted_token`` for each request.  A form that training never
+        showed takes the rule date."""
         resolved = with_request_date(requests).withColumn("form_key", _form_key())
-        chosen = _candidates(resolved).join(self.table, "form_key").where(F.col("_cand.name") == F.col("candidate"))
-        return chosen.select("request_id", F.date_format("_cand.date", "yyMMdd").alias("predicted_token"))
+        by_lag = F.coalesce(F.col("lag_hits") > F.col("rule_hits"), F.lit(False))
+        day = F.when(by_lag, F.date_sub(utc_date("asked_at"), F.col("lag"))).otherwise(F.col("business_date"))
+        return resolved.join(self.table, "form_key", "left").select("request_id", F.date_format(day, "yyMMdd").alias("predicted_token"))
 
 
 def fit_date_extractor(training: DataFrame) -> DateExtractor:
-    """Learn, per form, the candidate date that most often equals the tool argument."""
-    resolved = with_request_date(training).withColumn("form_key", _form_key())
-    label = tool_args_date(F.col("tool_args"))
-    hits = (
-        _candidates(resolved.withColumn("_label", label))
-        .groupBy("form_key", F.col("_cand.name").alias("candidate"))
-        .agg(F.count(F.when(F.col("_cand.date") == F.col("_label"), 1)).alias("hits"))
+    """Learn, per form, whether the tool argument is the rule date or lies a fixed number of
+    days from the request."""
+    cases = with_request_date(training).select(
+        _form_key().alias("form_key"),
+        F.coalesce(F.col("business_date") == tool_args_date(F.col("tool_args")), F.lit(False)).cast("int").alias("ruled"),
+        F.datediff(utc_date("asked_at"), tool_args_date(F.col("tool_args"))).alias("lag"),
     )
-    best = hits.groupBy("form_key").agg(
-        F.max_by("candidate", F.struct(F.col("hits"), (F.col("candidate") == "rule").cast("int"))).alias("candidate")
+    by_lag = cases.groupBy("form_key", "lag").agg(F.sum("ruled").alias("ruled"), F.count("lag").alias("hits"))
+    order = F.struct("hits", -F.abs("lag"), "lag")
+    return DateExtractor(
+        by_lag.groupBy("form_key").agg(
+            F.sum("ruled").alias("rule_hits"), F.max_by("lag", order).alias("lag"), F.max("hits").alias("lag_hits")
+        )
     )
-    return DateExtractor(best)

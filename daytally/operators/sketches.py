@@ -9,7 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MASK32 = 0xFFFFFFFF
+from daytally.operators.lineage import materialize
+
+_MASK16 = 0xFFFF
 
 
 def row_hash(cols: Sequence[str]) -> Column:
@@ -21,33 +23,29 @@ def row_hash(cols: Sequence[str]) -> Column:
     return F.xxhash64(*parts)
 
 
-def fingerprint_parts() -> list[Column]:
-    """Sums of the low and high 32-bit halves of a hash; with at most 2^31 rows per
-    group neither sum can overflow a 64-bit integer."""
-    lo = F.col("_h").bitwiseAND(F.lit(_MASK32))
-    hi = F.shiftrightunsigned(F.col("_h"), 32)
-    return [F.sum(lo).alias("_lo"), F.sum(hi).alias("_hi")]
-
-
 def multiset_fingerprint(df: DataFrame, group: Sequence[str], cols: Sequence[str], name: str) -> DataFrame:
     """Per group, the sum modulo 2^64 of the rows' 64-bit hashes: the same for equal
     multisets whatever their order or partitioning, and different for unequal ones
-    except by a collision (about one chance in 2^64)."""
-    agg = df.select(*group, row_hash(cols).alias("_h")).groupBy(*group).agg(*fingerprint_parts())
-    carry = F.shiftrightunsigned(F.col("_lo"), 32)
-    low = F.col("_lo").bitwiseAND(F.lit(_MASK32))
-    high = (F.col("_hi") + carry).bitwiseAND(F.lit(_MASK32))
-    return agg.select(*group, F.shiftleft(high, 32).bitwiseOR(low).alias(name))
+    except by a collision (about one chance in 2^64).
+
+    The four 16-bit digits of the hashes are summed apart and carried afterwards, so no sum
+    can overflow below 2^47 rows in a group."""
+    digits = [F.sum(F.shiftrightunsigned("_h", 16 * k).bitwiseAND(F.lit(_MASK16))).alias(f"_d{k}") for k in range(4)]
+    agg = df.select(*group, row_hash(cols).alias("_h")).groupBy(*group).agg(*digits)
+    carried, total = F.lit(0).cast("long"), F.lit(0).cast("long")
+    for k in range(4):
+        digit = F.col(f"_d{k}") + carried
+        total = total.bitwiseOR(F.shiftleft(digit.bitwiseAND(F.lit(_MASK16)), 16 * k))
+        carried = F.shiftrightunsigned(digit, 16)
+    return agg.select(*group, total.alias(name))
 
 
 def heavy_hitters(df: DataFrame, item: str, share: float) -> DataFrame:
     """Items holding at least ``share`` of all rows, with their row counts.
 
-    Counting per item is a partially aggregated group-by, so a hot item is reduced
-    to one row per map task before the shuffle.  The total is a one-row aggregate
-    joined on a constant key.
+    Counting per item is a partially aggregated group-by, so a hot item is reduced to one row
+    per map task before the shuffle.  The counts are stored, and their sum is the total.
     """
-    counts = df.where(F.col(item).isNotNull()).groupBy(item).agg(F.count(F.lit(1)).alias("approx_rows"))
-    total = df.agg(F.count(F.lit(1)).alias("_n")).withColumn("_k", F.lit(1))
-    j = counts.withColumn("_k", F.lit(1)).join(total, "_k")
-    return j.where(F.col("approx_rows") >= F.col("_n") * F.lit(share)).select(item, F.col("approx_rows").cast("long"))
+    counts = materialize(df.groupBy(item).agg(F.count(F.lit(1)).alias("approx_rows")), "item-counts")
+    total = counts.agg(F.sum("approx_rows")).first()[0] or 0
+    return counts.where(F.col(item).isNotNull() & (F.col("approx_rows") >= total * share)).select(item, F.col("approx_rows").cast("long"))

@@ -112,9 +112,9 @@ def unexplained_mismatch_days(spark: SparkSession, root: str, spec: ReconSpec =
     """Mismatch days without any detail row, with the one-sided and NULL-measure keys
     that explain them instead."""
     r = reconciliation(spark, root, spec)
-    days = r.summary_via_keys.where(F.col("status") == "mismatch").join(r.details, "business_date", "left_anti")
-    counts = _class_counts(r.line_items)
-    out = days.join(counts, "business_date", "left")
+    days = r.summary_via_keys.where(F.col("status") == "mismatch")
+    # A detail row of a mismatch day is a key whose values differ, and those are counted anyway.
+    out = days.join(_class_counts(r.line_items), "business_date", "left").where(F.coalesce("value_mismatch_keys", F.lit(0)) == 0)
     return out.select(
         "business_date",
         *[F.coalesce(F.col(f"{c}_keys"), F.lit(0)).cast("long").alias(f"{c}_keys") for c in ("source_only", "table_only", "null_measure")],

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,7 +98,7 @@ def reconcile_day(spark: SparkSession, root: str, token: str = "240527", spec: R
     rows and that settlement date are read, so the scans prune to one day.
     """
     try:
-        day = _dt.datetime.strptime(token, "%y%m%d").date() if len(token) == 6 and token.isdigit() else None
+        day = _dt.date(2000 + int(token[:2]), int(token[2:4]), int(token[4:])) if re.fullmatch(r"[0-9]{6}", token) else None
     except ValueError:
         day = None
     base = spark.range(1).select(F.lit(token).alias("token"), parse_period(F.lit(token), spec).alias("business_date"))

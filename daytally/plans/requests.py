@@ -54,7 +54,10 @@ def day_answers(reconciliation: Reconciliation, spec: ReconSpec = DEFAULT_SPEC)
 def join_answers(resolved: DataFrame, answers: DataFrame) -> DataFrame:
     """Attach each request's day answer; a NULL day or a day not in scope is an error
     with NULL variances and a not-arrived report."""
-    j = resolved.join(answers, "business_date", "left")
+    dated, undated = (resolved.where(F.col("business_date").isNotNull()), resolved.where(F.col("business_date").isNull()))
+    # Requests without a day have nothing to join, and as one NULL key would meet in one task.
+    nothing = [F.lit(None).cast(answers.schema[c].dataType).alias(c) for c in answers.columns if c != "business_date"]
+    j = dated.join(answers, "business_date", "left").unionByName(undated.select("*", *nothing))
     return j.select(
         "request_id",
         "asked_at",
@@ -69,12 +72,12 @@ def join_answers(resolved: DataFrame, answers: DataFrame) -> DataFrame:
 def answer(requests: DataFrame, sales_feed: DataFrame, feed_files: DataFrame, settled_data: DataFrame, spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:
     """Answer every distinct request: its day's verdict, variances and Markdown report.
 
-    The resolved requests are stored once; their distinct days (bounded by the
-    calendar) drive the reconciliation, which reads only those days' files and
+    The resolved requests and their distinct days are stored once.  The days, which the
+    calendar bounds however long the log is, drive the reconciliation, which reads only those days' files and
     table rows, and each day is reconciled once before the answers are joined back.
     """
     resolved = materialize(requested_days(requests), "requests")
-    days = resolved.select("business_date").distinct()
+    days = materialize(resolved.select("business_date").where(F.col("business_date").isNotNull()).distinct(), "days")
     r = Reconciliation(sales_feed, feed_files, settled_data, spec, days=days)
     return join_answers(resolved, day_answers(r, spec))
 
@@ -134,15 +137,17 @@ p AS (
                AND regexp_full_match(json_extract_string(TRY_CAST(request AS JSON), '$.target_date'), '[0-9]{6}')
               THEN json_extract_string(TRY_CAST(request AS JSON), '$.target_date') END AS jt,
          CASE WHEN regexp_full_match(trim(request), '[0-9]{6}') THEN trim(request) END AS tk,
-         regexp_extract(request, '(?i)(?:^|[^\p{L}\p{N}_])(__MONTHS__) ([0-9]+)(?:st|nd|rd|th)?(?:, +([0-9]{4}))?', ['m', 'd', 'y']) AS md
+         regexp_extract(request, '(?i)(?:^|[^\p{L}\p{N}_])(__MONTHS__) ([0-9]{1,2})(?:(?:st|nd|rd|th)(?:, +([0-9]{4}))?|, +([0-9]{4})|[^0-9]|$)', ['m', 'd', 'y1', 'y2']) AS md0
   FROM r
+), q AS (
+  SELECT *, struct_pack(m := md0.m, d := md0.d, y := coalesce(nullif(md0.y1, ''), md0.y2)) AS md FROM p
 ), f AS (
   SELECT *,
          CASE WHEN jt IS NOT NULL THEN 'json'
               WHEN tk IS NOT NULL THEN 'token'
               WHEN coalesce(md.m, '') <> '' AND md.y <> '' THEN 'month_day_year'
               WHEN coalesce(md.m, '') <> '' THEN 'month_day' END AS form
-  FROM p
+  FROM q
 ), resolved AS (
   SELECT request_id, request, asked_at, tool_args, form,
          CASE form
