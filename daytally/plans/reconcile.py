@@ -16,9 +16,11 @@ from daytally.operators.nest import nest_details
 from daytally.operators.lineage import materialize
 from daytally.operators.reconcile import Reconciliation
 from daytally.plans.base_sql import reconciliation_sql
+from daytally.plans.feed import files_to_set_aside
 from daytally.sinks.results import ResultsTable, scratch_folder
 from daytally.sources import feed as S
 from daytally.sources.csv import read_daily_csv
+from daytally.sources.landing import listing_with_headers
 from daytally.sources.tables import SourceTables, read_table
 from daytally.spec import DEFAULT_SPEC, ReconSpec
 
@@ -335,3 +337,34 @@ def reconcile_csv_drops(
     rows = read_daily_csv(spark, landing_root, listing, dates, spec)
     feed = rows.withColumn("line_no", F.lit(None).cast("long")).drop("business_date")
     return Reconciliation(feed, listing, read_table(spark, table_name), spec, dates)
+
+
+def reconcile_landing_folder(
+    spark: SparkSession, folder: str, table_name: str, token: str | None = None, spec: ReconSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """Reconcile the day files in ``folder`` with the catalog table ``table_name``: per day the
+    status, variances, invalid rows and JSON result.
+
+    Only the folder's path and the table's name are needed.  With a ``yyMMdd`` ``token`` the
+    result has that day alone: its file is looked for first, and no other file is read.  A file
+    that lacks a required column is set aside unread, and its day is an error.
+    """
+    listing = listing_with_headers(spark, folder, token, spec)
+    lacking = files_to_set_aside(listing, spec).select("file_name")
+    # Like a file without a header, one that lacks columns leaves its day unavailable.
+    usable = materialize(listing.join(lacking.withColumn("lacking", F.lit(True)), "file_name", "left"))
+    usable = usable.select("file_name", "landed_at", F.when(F.col("lacking").isNull(), F.col("header")).alias("header"))
+    rows = read_daily_csv(spark, folder, usable, spec=spec).withColumn("line_no", F.lit(None).cast("long")).drop("business_date")
+    table = read_table(spark, table_name)
+    if token:
+        table = table.where(F.to_date(spec.table_date_column) == parse_period(F.lit(token), spec))
+    r = Reconciliation(rows, usable, table, spec)
+    days = r.summary_via_keys
+    if token:
+        asked = spark.range(1).select(parse_period(F.lit(token), spec).alias("business_date"), F.lit(token).alias("token"))
+        days = asked.join(days, "business_date", "left").withColumn("status", F.coalesce("status", F.lit("error")))
+    else:
+        days = days.withColumn("token", format_period("business_date", spec))
+    return _with_nested(r, days, spec).select(
+        "business_date", "status", "volume_variance", "revenue_variance", "invalid_rows", result_json(spec).alias("payload")
+    )

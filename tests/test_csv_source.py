@@ -1,6 +1,7 @@
 """Reading real CSV drops: header drift, quoted multi-line memos, missing columns."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -127,3 +128,24 @@ def test_csv_drops_reconcile_like_the_feed_table(spark, scratch_dir):
     got = reconcile_csv_drops(spark, scratch_dir, listing, "csv_drop_settled").summary
     want = reconcile_all_days(spark, root)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_one_day_from_files_and_a_catalog_table(spark, landing):
+    from daytally.plans.reconcile import reconcile_landing_folder
+
+    root, _ = landing
+    rows = [(dt.date(2024, 5, 27), "007", "A-1", 2, 10), (dt.date(2024, 6, 2), "1", "A-1", 1, 1)]
+    table = spark.createDataFrame(rows, "settlement_date date, order_id string, product_id string, q int, r int")
+    table = table.select("settlement_date", "order_id", "product_id", *[F.col(a).cast("decimal(18,4)").alias(b) for a, b in (("q", "processed_quantity"), ("r", "processed_revenue"))])
+    table.withColumn("loaded_at", F.current_timestamp()).write.mode("overwrite").saveAsTable("settled_for_landing")
+    day = reconcile_landing_folder(spark, root, "settled_for_landing", "240527")
+    plan = day._jdf.queryExecution().executedPlan().toString()
+    assert "Sales_Out_240527.csv" in plan and "Sales_Out_240528.csv" not in plan
+    row = day.first()
+    found = json.loads(row.payload)
+    assert (row.status, row.invalid_rows, str(row.revenue_variance)) == ("mismatch", 1, "0.50")
+    assert (found["date"], found["source_revenue"], found["delta_revenue"], found["mismatched_orders"][0]["order_id"]) == ("240527", 10.5, 10.0, "007")
+    for token in ("240602", "240601", "249999"):  # no file, though the table has rows for the first
+        missing = reconcile_landing_folder(spark, root, "settled_for_landing", token)
+        assert "FileScan csv" not in missing._jdf.queryExecution().executedPlan().toString()
+        assert missing.first().status == "error" and token in json.loads(missing.first().payload)["error"]
