@@ -65,7 +65,7 @@ def _day_heading() -> Column:
 
 def not_arrived_report() -> Column:
     """Markdown for a day without a source file, or for a request that names no real day."""
-    return F.concat(_day_heading(), F.lit(" - error: nothing to reconcile, since no source file has arrived."))
+    return F.concat(_day_heading(), F.lit(" - error: the source file has not arrived; none was dropped for this day yet, and nothing was compared."))
 
 
 def _side_by_side(name: str) -> Column:

@@ -93,7 +93,7 @@ def test_reconcile_day_token(spark, root):
 
 def test_reports_show_the_day_numbers(spark, root):
     reports = {r.business_date: r.report for r in R.render_day_reports(spark, root).collect()}
-    assert "not been dropped" in reports[day("2024-06-04")]
+    assert "not arrived" in reports[day("2024-06-04")]
     assert "match" in reports[day("2024-05-28")]
     mm = reports[day("2024-05-27")]
     for number in ("15000.00", "14500.00", "500.00", "150.00", "145.00", "5.00"):
