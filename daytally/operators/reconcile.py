@@ -98,10 +98,8 @@ class Reconciliation:
     def summary_via_keys(self) -> DataFrame:
         """Verdicts for plans that also read line items.
 
-        Day totals come from the day-level aggregate, whose shuffle carries only
-        per-task partial sums; the key-level aggregation that follows is pruned to
-        the days that need it by a semi-join pushed below it.  Rolling day totals
-        up from key sums instead would force a full key-level shuffle of every day.
+        They come from the day-level aggregate, whose shuffle carries only per-task partial
+        sums.  It runs beside the key-level aggregation, which covers every day in the plan.
         """
         return self.summary
 

@@ -96,13 +96,16 @@ def render_day_reports(spark: SparkSession, root: str, spec: ReconSpec = DEFAULT
 def reconcile_day(spark: SparkSession, root: str, token: str = "240527", spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:
     """Reconcile one requested ``yyMMdd`` token and return its JSON result.
 
-    The listing is checked for the day's file before anything else; only that file's
-    rows and that settlement date are read, so the scans prune to one day.
+    The listing is checked for the day's file first, and without one nothing else is read.
+    Otherwise only that file's rows and that settlement date are, so the scans prune to one day.
     """
     try:
         day = _dt.date(2000 + int(token[:2]), int(token[2:4]), int(token[4:])) if re.fullmatch(r"[0-9]{6}", token) else None
     except ValueError:
         day = None
+    listing = SourceTables.from_folder(spark, root).feed_files
+    if day and listing.where((F.col("file_name") == spec.day_file_name(token)) & F.col("header").isNotNull()).isEmpty():
+        day = None
     base = spark.range(1).select(F.lit(token).alias("token"), parse_period(F.lit(token), spec).alias("business_date"))
     if day is None:
         out = base.withColumn("status", F.lit("error"))
@@ -286,7 +289,9 @@ def refresh_results(
     the same partitions.
     """
     days = materialize(touched_days(t, since, spec))
-    fresh = Reconciliation(t.sales_feed, t.feed_files, t.settled_data, spec, days=days).summary
+    # The calendar bounds this list, and as plain values it reaches the scans.
+    dates = [r["business_date"] for r in days.collect()]
+    fresh = Reconciliation(t.sales_feed, t.feed_files, t.settled_data, spec, days=dates).summary
     results.upsert(fresh)
     return days
 

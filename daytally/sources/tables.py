@@ -30,7 +30,11 @@ class SourceTables:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str) -> "SourceTables":
-        """Tables stored as ``<root>/<name>.parquet``."""
+        """Tables stored as ``<root>/<name>.parquet``.  A root ``catalog:<database>``, or
+        ``catalog:`` for the current one, stands for the tables registered there instead, so every
+        job runs on either."""
+        if root.startswith("catalog:"):
+            return cls.from_catalog(spark, root.removeprefix("catalog:") or None)
         return cls(spark, root=root.rstrip("/"))
 
     @classmethod

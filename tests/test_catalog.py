@@ -4,6 +4,7 @@ import datetime as dt
 from collections import Counter
 
 from daytally.operators.reconcile import Reconciliation
+from daytally.plans import reconcile as R
 from daytally.sources.tables import SourceTables
 from tests.fixture_days import write_tables
 
@@ -32,3 +33,9 @@ def test_catalog_table_is_pruned_to_the_requested_day(spark, tmp_path):
     scan = [line for line in plan.splitlines() if "PartitionFilters" in line and "settled_data" in line]
     assert scan, plan
     assert "2024-05-27" in scan[0].split("PartitionFilters:")[1].split("]")[0]
+
+    for token, status in (("240527", "mismatch"), ("240604", "error"), ("750101", "error")):
+        found = R.reconcile_day(spark, "catalog:recon_test", token)
+        assert found.collect() == R.reconcile_day(spark, root, token).collect()
+        assert found.first().status == status
+    assert "sales_feed" not in R.reconcile_day(spark, root, "240604")._jdf.queryExecution().executedPlan().toString()
