@@ -111,12 +111,12 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     both = docs.join(links, "doc_id").join(heads, "doc_id").select("doc_id", "next_id", "n_chars", "text", edited.alias("edited"))
 
     versions = both.select("doc_id", F.posexplode(F.array("text", "edited")).alias("version", "text"))
-    samples = materialize(fingerprints(versions, ["doc_id", "version"], "text"))
-    own = samples.where("version = 0").select("doc_id", F.col("samples").alias("own"))
-    changed = samples.where("version = 1").select("doc_id", F.col("samples").alias("changed"))
-    near = own.select(F.col("doc_id").alias("next_id"), F.col("own").alias("next"))
+    samples = fingerprints(versions, ["doc_id", "version"], "text")
+    sides = [F.any_value(F.when(F.col("version") == k, F.col("samples")), True).alias(c) for k, c in enumerate(("own", "changed"))]
+    # Digests and samples come from one plan, which shuffles the texts once for both.
     rows = both.select("doc_id", "next_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"))
-    rows = rows.join(own, "doc_id", "left").join(changed, "doc_id", "left").join(near, "next_id", "left")
+    rows = materialize(rows.join(samples.groupBy("doc_id").agg(*sides), "doc_id", "left"))
+    rows = rows.join(rows.select(F.col("doc_id").alias("next_id"), F.col("own").alias("next")), "next_id", "left")
     return rows.select(
         "doc_id",
         "n_chars",
