@@ -20,12 +20,14 @@ from daytally.operators.lineage import checkpoint_root
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep texts that a network trained on the table ``labels`` scores as good."""
+    """Keep texts that a network trained on the table ``labels`` scores as good; all texts, if
+    the labels don't show both good and bad ones."""
     return quality.keep_good(docs, quality.train(docs, spark.read.parquet(f"{root}/labels.parquet")), GOOD)
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep texts that have letters and a familiar script."""
+    """Keep texts that have letters and a familiar script; all with letters, if no row has a
+    ``lang`` to learn from."""
     return language.keep_known_languages(docs, language.sample_languages(docs))
 
 

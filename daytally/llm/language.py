@@ -119,6 +119,11 @@ def phrase_counts(column: pa.Array, samples: tuple[tuple[str, bytes], ...]) -> t
     return counts, lengths
 
 
+def has_letters(column: pa.Array) -> np.ndarray:
+    """Whether each text has a letter; a null has none."""
+    return pc.fill_null(pc.match_substring_regex(column, r"\p{L}"), False).to_numpy(zero_copy_only=False)
+
+
 def identify(column: pa.Array, samples: tuple[tuple[str, bytes], ...]) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Language, score and symbols a phrase of each text.  The score is the share by which the
     winner's cross-entropy lies under the next one's (1 if only one language is known).  Texts
@@ -126,9 +131,9 @@ def identify(column: pa.Array, samples: tuple[tuple[str, bytes], ...]) -> tuple[
     that comes first."""
     if not len(column):
         return [], np.zeros(0), np.zeros(0)
-    lettered = pc.fill_null(pc.match_substring_regex(column, r"\p{L}"), False).to_numpy(zero_copy_only=False)
     if not samples:
         return [UNDETERMINED] * len(column), np.zeros(len(column)), np.zeros(len(column))
+    lettered = has_letters(column)
     counts, lengths = phrase_counts(column, samples)
     entropy = counts * np.log2([len(s) + 2 for _, s in samples]) / np.maximum(lengths, 1)[:, None]
     best = entropy.argmin(axis=1)
@@ -165,5 +170,8 @@ def detect_language(docs: DataFrame, samples: tuple[tuple[str, bytes], ...]) ->
 
 def keep_known_languages(docs: DataFrame, samples: tuple[tuple[str, bytes], ...], least_phrase: float = 1.5) -> DataFrame:
     """The rows, with all their columns, whose text has letters and is written in a familiar
-    script: the winner's phrases hold ``least_phrase`` symbols or more on average."""
+    script: the winner's phrases hold ``least_phrase`` symbols or more on average.  Without
+    samples no script is unfamiliar, and all texts with letters stay."""
+    if not samples:
+        return kept_rows(docs, "text", has_letters)
     return kept_rows(docs, "text", lambda texts: identify(texts, samples)[2] >= least_phrase)

@@ -58,11 +58,13 @@ def chunk_grid(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 @dataclass
 class ByteConvNet:
     """``filters``: place in the chunk x byte code x filter; ``combine``: weight of each
-    filter's strongest response; ``bias``: of the filters, and last of the sum."""
+    filter's strongest response; ``bias``: of the filters, and last of the sum; ``learned``:
+    whether it was trained on both good and bad texts."""
 
     filters: np.ndarray
     combine: np.ndarray
     bias: np.ndarray
+    learned: bool = False
 
     @classmethod
     def start(cls, seed: int) -> ByteConvNet:
@@ -96,6 +98,7 @@ def fit(texts: list[str | None], good: np.ndarray, epochs: int = 12, batch: int
     parts = [net.filters, net.combine, net.bias]
     mean, square, step = [np.zeros_like(p) for p in parts], [np.zeros_like(p) for p in parts], 0
     good = np.asarray(good, np.float32)
+    net.learned = len(np.unique(good)) > 1
     for _ in range(epochs if len(texts) else 0):
         order = rng.permutation(len(texts))
         for rows in np.array_split(order, -(-len(order) // batch)):
@@ -151,5 +154,8 @@ def score_quality(docs: DataFrame, net: ByteConvNet) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, net: ByteConvNet, least: float) -> DataFrame:
-    """The rows whose text scores ``least`` or more, with all their columns."""
+    """The rows whose text scores ``least`` or more, with all their columns.  A network that has
+    not seen both good and bad texts can't tell them apart, and all rows stay."""
+    if not net.learned:
+        return docs
     return kept_rows(docs, "text", lambda texts: net.scores(*text_bytes(texts)) >= least)

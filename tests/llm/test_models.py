@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from daytally.llm import language, private_data, quality
 from tests.llm.conftest import ODD_TEXTS, prose
 
@@ -30,6 +31,19 @@ def test_scores_without_any_label(spark, documents):
     assert abs(quality.score_quality(documents(["a b"]), net).first().score - 0.5) < 0.3
 
 
+@pytest.mark.parametrize("labels", [[], [(0, None), (1, 5)], [(0, 0), (1, 0)], [(900, 1), (901, 0)]])
+def test_all_texts_stay_if_labels_teach_nothing(spark, documents, scratch_dir, labels):
+    spark.createDataFrame(labels, "doc_id bigint, quality int").write.parquet(f"{scratch_dir}/labels.parquet")
+    docs = documents(["the other and there", "a b", *ODD_TEXTS])
+    assert corpus_pipeline.drop_poor_texts(spark, docs, scratch_dir).count() == docs.count()
+
+
+def test_all_texts_with_letters_stay_if_no_language_is_given(spark, documents, scratch_dir):
+    docs = documents(ODD_TEXTS, langs=[None] * len(ODD_TEXTS))
+    kept = corpus_pipeline.drop_unknown_languages(spark, docs, scratch_dir)
+    assert {r.doc_id for r in kept.collect()} == {k for k, t in enumerate(ODD_TEXTS) if re.search(r"[^\W\d_]", t or "")}
+
+
 def test_languages_are_told_apart(documents, rng):
     langs = [rng.choice(["en", "de"]) for _ in range(200)]
     docs = documents([prose(rng, 30, x) for x in langs], langs=langs)
