@@ -40,12 +40,15 @@ def products(queries: np.ndarray, items: np.ndarray) -> np.ndarray:
 
 
 def allowed(query: np.ndarray, items: np.ndarray, lengths: np.ndarray, cosine: float) -> np.ndarray:
-    """The items whose value at the query's strongest coordinate allows a cosine of ``cosine``."""
+    """The items whose value at the query's strongest coordinate allows a cosine of ``cosine``.
+    If the coordinate's own axis is that close to the query, the values reach up to its end."""
     unit = query / np.linalg.norm(query)
     at = int(np.abs(unit).argmax())
     middle, reach = unit[at] * cosine, np.sqrt(max(0.0, (1 - cosine**2) * (1 - unit[at] ** 2)))
+    lowest = -1.0 if unit[at] <= -cosine else middle - reach
+    highest = 1.0 if unit[at] >= cosine else middle + reach
     value = items[:, at] / np.maximum(lengths, 1e-300)
-    return np.flatnonzero((value >= middle - reach - 1e-9) & (value <= middle + reach + 1e-9))
+    return np.flatnonzero((value >= lowest - 1e-9) & (value <= highest + 1e-9))
 
 
 def search(ids: np.ndarray, queries: np.ndarray, least: np.ndarray, item_ids: np.ndarray, items: np.ndarray, k: int) -> list[np.ndarray]:

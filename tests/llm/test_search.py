@@ -28,6 +28,19 @@ def test_every_way_of_pruning_finds_the_same(spread):
         assert sorted(zip(*map(np.ndarray.tolist, found), strict=True)) == sorted(expected)
 
 
+@pytest.mark.parametrize("sign", [1, -1])
+def test_vectors_near_an_axis_are_found(sign):
+    rng = np.random.default_rng(6)
+    vectors = (1000 * (sign * np.eye(6)[rng.integers(0, 2, 400)] + rng.normal(0, 0.2, (400, 6)))).astype(np.int64)
+    vectors = (vectors * (1000 / np.linalg.norm(vectors, axis=1))[:, None]).astype(np.int64)
+    ids, asks = np.arange(400), np.arange(0, 400, 3)
+    expected = [x for q in asks for x in best(ids, vectors, q, 60)]
+    least = np.array([best(ids, vectors, q, 60)[-1][2] for q in asks])
+    assert np.mean(least > 0.8 * 1000**2) > 0.5, "most queries choose by a coordinate"
+    found = search(ids[asks], vectors[asks], least, ids, vectors, 60)
+    assert sorted(zip(*map(np.ndarray.tolist, found), strict=True)) == sorted(expected)
+
+
 def test_results_over_several_buckets_with_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(top_k, "BUCKET", 32)
     rng = np.random.default_rng(8)
