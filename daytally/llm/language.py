@@ -144,21 +144,37 @@ def identify(column: pa.Array, samples: tuple[tuple[str, bytes], ...]) -> tuple[
     return names, np.where(lettered, score, 0.0), np.where(lettered, lengths / counts[rows, best], 0.0)
 
 
+def shared_out(texts: list[bytes], most: int) -> bytes:
+    """The texts end to end, in at most ``most`` bytes.  Short ones are whole, and the others get
+    equal shares of what is left."""
+    shares, room = [0] * len(texts), most
+    for left, k in enumerate(sorted(range(len(texts)), key=lambda k: len(texts[k]))):
+        shares[k] = min(len(texts[k]), room // (len(texts) - left))
+        room -= shares[k]
+    return b"".join(t[:n] for t, n in zip(texts, shares, strict=True))
+
+
 def sample_languages(docs: DataFrame, most_bytes: int = 20_000, most_rows: int = 64) -> tuple[tuple[str, bytes], ...]:
-    """For each value of ``lang``, up to ``most_bytes`` letters and spaces from texts drawn by a
-    hash of ``doc_id``.  At most ``most_rows`` texts a language are drawn, none of them longer
-    than ``most_bytes`` bytes, which bounds what the driver holds."""
-    fit = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (F.octet_length("text") <= most_bytes))
-    languages = sorted(r[0] for r in fit.select("lang").distinct().collect())
+    """For each value of ``lang`` that a text with letters has, up to ``most_bytes`` letters and
+    spaces from texts drawn by a hash of ``doc_id``.  At most ``most_rows`` texts a language are
+    drawn, and of each at most ``most_bytes`` bytes from its middle, which bounds what the driver
+    holds.  Rows without a ``doc_id`` are not drawn."""
+    named = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull())
+    lettered = F.col("text").rlike(r"\p{L}")
+    languages = sorted(r[0] for r in named.where(lettered).select("lang").distinct().collect())
     if not languages:
         return ()
-    drawn = [fit.where(F.col("lang") == x).select("doc_id", "lang").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows) for x in languages]
+    drawn = [named.where(F.col("lang") == x).where(lettered).select("doc_id", "lang").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows) for x in languages]
     ids = reduce(DataFrame.unionAll, drawn)
-    rows = fit.select("doc_id", "lang", "text").join(F.broadcast(ids), ["doc_id", "lang"]).collect()
+    # Without the signs between letters, the middle of a lettered text has letters too.
+    letters = F.regexp_replace("text", r"[\x00-\x7F&&[^A-Za-z]]+", " ").cast("binary")
+    start = F.greatest(F.lit(0), F.floor((F.octet_length("letters") - most_bytes) / 2)).cast("int") + 1
+    rows = named.where(lettered).join(F.broadcast(ids), ["doc_id", "lang"]).select("doc_id", "lang", letters.alias("letters"))
+    rows = rows.select("doc_id", "lang", F.substring("letters", start, F.lit(most_bytes)).alias("piece")).collect()
     samples = []
     for name in languages:
-        texts = sorted((r["doc_id"], r["text"]) for r in rows if r["lang"] == name)
-        samples.append((name, symbols(pa.array([t for _, t in texts]))[0].tobytes()[:most_bytes]))
+        pieces = sorted((r["doc_id"], bytes(r["piece"]).decode(errors="ignore")) for r in rows if r["lang"] == name)
+        samples.append((name, shared_out([symbols(pa.array([p]))[0].tobytes() for _, p in pieces], most_bytes)))
     return tuple(samples)
 
 

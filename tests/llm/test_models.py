@@ -63,6 +63,22 @@ def test_languages_without_samples(documents):
     assert language.detect_language(docs, ()).first().lang_pred == "und"
 
 
+def test_a_language_of_long_texts_only_is_learned(documents, rng):
+    langs = ["en"] * 30 + ["de"] * 3 + ["xx", "yy"]
+    texts = [prose(rng, 30) for _ in range(30)] + ["1. " * 20_000 + prose(rng, 8000, "de") for _ in range(3)] + ["123 !", ""]
+    samples = language.sample_languages(documents(texts, langs=langs))
+    assert [name for name, _ in samples] == ["de", "en"]
+    assert all(1000 < len(s) <= 20_000 for _, s in samples)
+    found = language.detect_language(documents([prose(rng, 30, x) for x in ("de", "en", "de")]), samples)
+    assert [r.lang_pred for r in found.orderBy("doc_id").collect()] == ["de", "en", "de"]
+
+
+def test_texts_share_the_room_of_a_sample():
+    assert language.shared_out([b"aaaaaaaa", b"b", b"cccccc"], 9) == b"aaaabcccc"
+    assert language.shared_out([b"aa", b"b"], 9) == b"aab"
+    assert language.shared_out([], 9) == b""
+
+
 def test_automaton_holds_exactly_the_substrings():
     sample = b"abracadabra abraham"
     steps = language.suffix_automaton(sample)
