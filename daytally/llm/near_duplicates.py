@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daytally.llm.numbering import numbered
 from daytally.llm.shingles import RANDOM, mix, shingle_sets
 from daytally.llm.texts import text_bytes, with_results
 from daytally.operators.graph import connected_components
@@ -169,8 +170,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
 def one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs``, with all their columns, without near duplicates: of each group the
-    document with the smallest ``doc_id`` stays.  Rows that repeat a ``doc_id`` are one document.
-    Rows without a ``doc_id`` all stay."""
-    kept = near_duplicates(docs, words, percent).where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.where(F.col("doc_id").isNotNull()).join(materialize(kept), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where(F.col("doc_id").isNull()))
+    document with the smallest ``doc_id`` stays.  Rows that repeat both ``doc_id`` and text are one
+    document; different texts with the same ``doc_id`` are documents of their own.  Rows without a
+    ``doc_id`` all stay."""
+    named, unnamed = docs.where(F.col("doc_id").isNotNull()), docs.where(F.col("doc_id").isNull())
+    if named.groupBy("doc_id").agg(F.count(F.lit(1)).alias("held")).where("held > 1").isEmpty():
+        kept = near_duplicates(named, words, percent).where("doc_id = component_id").select("doc_id")
+        return named.join(materialize(kept), "doc_id", "left_semi").unionByName(unnamed)
+
+    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    texts = named.select("doc_id", digest.alias("digest"), "text")
+    places = materialize(numbered(texts.select("doc_id", "digest").distinct(), ["doc_id", "digest"], "place"))
+    placed = materialize(texts.join(places, ["doc_id", "digest"]).select(F.col("place").alias("doc_id"), "text"))
+    kept = near_duplicates(placed, words, percent).where("doc_id = component_id").select(F.col("doc_id").alias("place")).distinct()
+    kept = materialize(places.join(kept, "place").select(F.col("doc_id").alias("kept id"), F.col("digest").alias("kept digest")))
+    stay = named.join(kept, (F.col("doc_id") == F.col("kept id")) & (digest == F.col("kept digest")), "left_semi")
+    return stay.dropDuplicates(["doc_id", "text"]).unionByName(unnamed)

@@ -52,6 +52,15 @@ def test_one_document_of_each_group_stays(documents, rng):
     assert one_of_each(docs.limit(0)).count() == 0
 
 
+def test_different_texts_with_one_id_are_judged_each(documents, rng):
+    a, b, c, d = (prose(rng, 50) for _ in range(4))
+    rows = [(1, a), (1, b), (1, b), (2, b), (2, c), (3, a), (3, d), (4, None), (4, "")]
+    kept = one_of_each(documents([t for _, t in rows], ids=[i for i, _ in rows]))
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(1, a), (1, b), (2, c), (3, d), (4, None), (4, "")])
+    alone = one_of_each(documents([a, b, a], ids=[1, 2, 3]))
+    assert sorted(r.doc_id for r in alone.collect()) == [1, 2]
+
+
 def test_equal_samples_estimate_weighted_jaccard_similarity(documents, rng):
     pairs = []
     for k in range(150):
