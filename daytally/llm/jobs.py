@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from daytally.llm import language, quality
 from daytally.llm.byte_pairs import check_round_trip
 from daytally.llm.fingerprints import fingerprints, likeness, written
+from daytally.llm.merkle import audit, row_digest
 from daytally.llm.near_duplicates import near_duplicates
 from daytally.llm.numbering import numbered
 from daytally.llm.packing import pack
@@ -139,3 +140,18 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Every document's byte-level tokens and what they decode to, as digests."""
     return check_round_trip(spark.read.parquet(f"{root}/documents.parquet"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+
+
+def tamper_check(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's proof that it belongs to the dataset, checked against a copy in which a
+    fifth of the texts have lost their capitals."""
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+    def digest(text: Column) -> Column:
+        return row_digest([F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text])
+
+    kept = digest(F.col("text"))
+    found = F.when(remainder(5) == 0, digest(lower)).otherwise(kept)
+    rows = docs.select(F.col("source").alias("tree"), F.col("doc_id").alias("name"), kept.alias("digest"), found.alias("found"))
+    return audit(rows).withColumnRenamed("name", "doc_id")
