@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from daytally.llm import language, quality
 from daytally.llm.byte_pairs import check_round_trip
+from daytally.llm.collocations import collocations
 from daytally.llm.fingerprints import fingerprints, likeness, written
 from daytally.llm.merkle import audit, row_digest
 from daytally.llm.near_duplicates import near_duplicates
@@ -155,3 +156,8 @@ def tamper_check(spark: SparkSession, root: str) -> DataFrame:
     found = F.when(remainder(5) == 0, digest(lower)).otherwise(kept)
     rows = docs.select(F.col("source").alias("tree"), F.col("doc_id").alias("name"), kept.alias("digest"), found.alias("found"))
     return audit(rows).withColumnRenamed("name", "doc_id")
+
+
+def common_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The strongest phrases of each language in all documents."""
+    return collocations(spark.read.parquet(f"{root}/documents.parquet"))
