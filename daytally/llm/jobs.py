@@ -18,6 +18,7 @@ from daytally.llm.near_duplicates import near_duplicates
 from daytally.llm.numbering import numbered
 from daytally.llm.packing import pack
 from daytally.llm.private_data import find_private_data, learn
+from daytally.llm.repeated_passages import remove_repeated
 from daytally.llm.sharding import layout, shard_of, with_region
 from daytally.llm.token_counts import count_tokens
 from daytally.llm.top_k import top_products, usable
@@ -161,3 +162,8 @@ def tamper_check(spark: SparkSession, root: str) -> DataFrame:
 def common_phrases(spark: SparkSession, root: str) -> DataFrame:
     """The strongest phrases of each language in all documents."""
     return collocations(spark.read.parquet(f"{root}/documents.parquet"))
+
+
+def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document once passages that occur more than once are removed."""
+    return remove_repeated(spark.read.parquet(f"{root}/documents.parquet"))
