@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from daytally.llm.rolling import span_hashes
 from daytally.llm.shingles import RANDOM
 from daytally.llm.texts import blocks, text_bytes
-from daytally.operators.lineage import materialize
+from daytally.operators.lineage import checkpoint_root, materialize
 
 LENGTH, GRAM = 400, 32
 REACH = LENGTH - GRAM + 1
@@ -226,18 +227,28 @@ def compare(table: pa.Table) -> pa.Table:
     return pa.table([table["t1"].to_numpy()[rows], table["t2"].to_numpy()[rows], starts, sizes], ["t1", "t2", "start", "size"])
 
 
+def stored(runs: DataFrame) -> DataFrame:
+    """``runs`` from a table in the shared checkpoint folder, whose columns take far less room than rows."""
+    folder = f"{checkpoint_root(runs)}/passages-{uuid4()}"
+    runs.write.parquet(folder)
+    return runs.sparkSession.read.schema(runs.schema).parquet(folder)
+
+
 def repeated_strings(docs: DataFrame) -> DataFrame:
     """The starts of all repeated strings, as spans of ``size`` neighbours from ``start`` on, for
     each text of ``docs`` (``doc_id``, ``text`` and the two parts of its key)."""
     firsts = materialize(docs.groupBy(*TEXT).agg(F.min("doc_id").alias("first")))
     runs, spans = docs.select(*TEXT, "text").mapInArrow(runs_of, RUN), []
     for width in (16, 1, 0):
-        runs = materialize(runs)
+        runs = stored(runs)
         spans.append(runs.where("gram IS NULL").select(*TEXT, "start", "size"))
+        # Most anchors occur once; counting them alone leaves few runs to move.
+        frequent = runs.where("gram IS NOT NULL").groupBy("gram").agg(F.count(F.lit(1)).alias("runs")).where("runs > 1")
+        runs = stored(runs.join(frequent, "gram", "left_semi"))
         place = F.min(F.struct(*TEXT, "start", "size", "at")).alias("place")
-        kinds = runs.where("gram IS NOT NULL").groupBy("gram", "h1", "h2").agg(F.count(F.lit(1)).alias("copies"), place)
-        grams = kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds"), F.max("copies").alias("most")).where("kinds > 1 OR most > 1")
-        shared = materialize(kinds.join(grams.drop("most"), "gram").select("gram", "h1", "h2", "copies", "kinds", "place.*"))
+        kinds = runs.groupBy("gram", "h1", "h2").agg(F.count(F.lit(1)).alias("copies"), place)
+        grams = kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds"))
+        shared = stored(kinds.join(grams, "gram").select("gram", "h1", "h2", "copies", "kinds", "place.*"))
         again = shared.where("copies > 1").select("gram", "h1", "h2")
         spans.append(runs.join(again, ["gram", "h1", "h2"], "left_semi").select(*TEXT, "start", "size"))
 
