@@ -172,7 +172,11 @@ def cross_day_key_matches(spark: SparkSession, root: str, window_days: int = 1,
     Each source-only key is copied to the candidate table days within the window and
     joined on (order, product, day) — an equi-join, never a range join.
     """
-    li = reconciliation(spark, root, spec).line_items
+    return cross_day_pairs(reconciliation(spark, root, spec).line_items, window_days, spec)
+
+
+def cross_day_pairs(li: DataFrame, window_days: int = 1, spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:
+    """The pairs among classified line items, see :func:`cross_day_key_matches`."""
     keys = list(spec.key_columns)
     src = _one_sided(li, "source_only", spec).select(
         *keys,
@@ -214,7 +218,11 @@ def normalized_product(c):
 def near_miss_keys(spark: SparkSession, root: str, spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:
     """One-sided keys of a day that would pair after cleaning the key text: leading
     zeros in order numbers, case or surrounding spaces in product codes."""
-    li = reconciliation(spark, root, spec).line_items
+    return near_miss_pairs(reconciliation(spark, root, spec).line_items, spec)
+
+
+def near_miss_pairs(li: DataFrame, spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:
+    """The pairs among classified line items, see :func:`near_miss_keys`."""
     src = _one_sided(li, "source_only", spec).select(
         "business_date",
         F.col("order_id").alias("source_order_id"),
@@ -252,17 +260,22 @@ def non_settled_in_table(spark: SparkSession, root: str, spec: ReconSpec = DEFAU
     """Table-only keys whose order and product do appear in the day's file, but under
     a status other than exactly settled."""
     r = reconciliation(spark, root, spec)
+    return other_status_keys(r.feed, r.line_items, spec)
+
+
+def other_status_keys(feed: DataFrame, li: DataFrame, spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:
+    """The keys among classified line items, see :func:`non_settled_in_table`."""
     keys = list(spec.key_columns)
     status = F.col(spec.status_column)
     others = (
-        r.feed.where(status.isNull() | (status != spec.settled_value))
+        feed.where(status.isNull() | (status != spec.settled_value))
         .groupBy("business_date", *keys)
         .agg(
             F.array_sort(F.collect_set(status)).alias("feed_statuses"),
             F.max(status.isNull()).alias("has_null_status"),
         )
     )
-    tbl = _one_sided(r.line_items, "table_only", spec).select("business_date", *keys, "table_volume", "table_revenue")
+    tbl = _one_sided(li, "table_only", spec).select("business_date", *keys, "table_volume", "table_revenue")
     return tbl.join(others, ["business_date", *keys], "inner")
 
 

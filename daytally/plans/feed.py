@@ -176,7 +176,11 @@ def feed_repeated_rows(spark: SparkSession, root: str, spec: ReconSpec = DEFAULT
     number.  The memo (up to tens of thousands of characters) is compared through its
     SHA-256 digest and length, so the shuffle carries 40 bytes instead of the text."""
     t = SourceTables.from_folder(spark, root)
-    rows = S.day_file_rows(t.sales_feed, spec, t.feed_files)
+    return repeated_rows(S.day_file_rows(t.sales_feed, spec, t.feed_files), spec)
+
+
+def repeated_rows(rows: DataFrame, spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:
+    """The repeated ones among rows of day files, see :func:`feed_repeated_rows`."""
     text_cols = [*spec.key_columns, spec.status_column, *[m.feed_column for m in spec.measures]]
     memo_key = []
     if "memo" in rows.columns:
