@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from daytally.operators.lineage import materialize
 
-ACCEPTED = "run string, number bigint, whole boolean, schema string"
+ACCEPTED = "run string, number bigint, whole boolean, schema string, days array<date>"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -49,12 +49,12 @@ class StoredRuns:
         since = max((r["number"] for r in runs if r["whole"]), default=0)
         return [r for r in runs if r["number"] >= since]
 
-    def write(self, rows: DataFrame, whole: bool, partition_by: str | None = None) -> None:
-        """Add ``rows``; with ``whole`` they replace all content."""
+    def write(self, rows: DataFrame, whole: bool, partition_by: str | None = None, days: list | None = None) -> None:
+        """Add ``rows``; with ``whole`` they replace all content, with ``days`` that of these days."""
         run, last = uuid.uuid4().hex, self.accepted()
         writer = rows.write.partitionBy(partition_by) if partition_by else rows.write
         writer.parquet(f"{self.path}/rows/{run}")
-        line = [(run, last[-1]["number"] + 1 if last else 1, whole, rows.schema.json())]
+        line = [(run, last[-1]["number"] + 1 if last else 1, whole, rows.schema.json(), days)]
         self.spark.createDataFrame(line, ACCEPTED).coalesce(1).write.mode("append").parquet(f"{self.path}/accepted")
 
     def replace(self, rows: DataFrame, partition_by: str | None = None) -> None:

@@ -42,23 +42,24 @@ class SourceTables:
         """Tables registered in the catalog, optionally under a database."""
         return cls(spark, database=database)
 
-    def _read(self, name: str) -> DataFrame:
+    def read(self, name: str) -> DataFrame:
+        """The table ``name``, one of those above or any other beside them."""
         if self.root is not None:
             return self.spark.read.parquet(f"{self.root}/{name}.parquet")
         return read_table(self.spark, f"{self.database}.{name}" if self.database else name)
 
     @cached_property
     def sales_feed(self) -> DataFrame:
-        return self._read("sales_feed")
+        return self.read("sales_feed")
 
     @cached_property
     def feed_files(self) -> DataFrame:
-        return self._read("feed_files")
+        return self.read("feed_files")
 
     @cached_property
     def settled_data(self) -> DataFrame:
-        return self._read("settled_data")
+        return self.read("settled_data")
 
     @cached_property
     def recon_requests(self) -> DataFrame:
-        return self._read("recon_requests")
+        return self.read("recon_requests")
