@@ -27,14 +27,17 @@ SYMBOLS = 512
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
-def byte_codes(data: np.ndarray) -> np.ndarray:
-    """Each byte's value, plus 256 where it repeats the byte at its place in the word before."""
+def byte_codes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each byte's value, plus 256 where it repeats the byte at its place in the word before.  The
+    first word of a text has none before it."""
     n = len(data)
     at = np.arange(n, dtype=np.int32)
-    begins = np.ones(n, bool)
-    begins[1:] = SPACES[data[:-1]]
+    heads = np.zeros(n + 1, bool)
+    heads[offsets] = True
+    begins = heads[:-1].copy()
+    begins[1:] |= SPACES[data[:-1]]
     starts = np.flatnonzero(begins).astype(np.int32)
-    before = np.concatenate([starts[:1], starts[:-1]])
+    before = np.where(heads[starts], starts, np.concatenate([starts[:1], starts[:-1]]))
     lag = np.repeat(starts - before, np.diff(np.append(starts, n)))
     again = (lag > 0) & (data[at - lag] == data)
     return data.astype(np.int16) + (again.astype(np.int16) << 8)
@@ -50,7 +53,7 @@ def chunk_grid(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     places = np.concatenate([[0], np.cumsum(room)[:-1]])
     codes = np.zeros(int(room.sum()), np.int16)
     if len(data):
-        codes[np.arange(len(data)) + np.repeat(places - offsets[:-1], lengths)] = byte_codes(data)
+        codes[np.arange(len(data)) + np.repeat(places - offsets[:-1], lengths)] = byte_codes(data, offsets)
     starts = np.arange(int(chunks.sum())) * STRIDE + np.repeat(places - first * STRIDE, chunks)
     return codes, starts, first
 
@@ -88,7 +91,7 @@ class ByteConvNet:
         return self.probability(np.maximum(pooled + self.bias[:-1], 0))
 
     def probability(self, pooled: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(pooled @ self.combine + self.bias[-1], -30, 30).astype(np.float64)))
+        return 1 / (1 + np.exp(-np.clip((pooled * self.combine).sum(axis=1) + self.bias[-1], -30, 30).astype(np.float64)))
 
 
 def fit(texts: list[str | None], good: np.ndarray, epochs: int = 12, batch: int = 64, rate: float = 0.01, seed: int = 7) -> ByteConvNet:
@@ -125,8 +128,8 @@ def fit(texts: list[str | None], good: np.ndarray, epochs: int = 12, batch: int
 
 
 def training_rows(docs: DataFrame, labels: DataFrame, most_rows: int = 4000, most_bytes: int = 32_768) -> tuple[list[str], np.ndarray]:
-    """At most ``most_rows`` labelled texts of at most ``most_bytes`` bytes, drawn by a hash of
-    ``doc_id``, and whether each is good.  This bounds what the driver holds.
+    """At most ``most_rows`` labelled texts, drawn by a hash of ``doc_id``, and whether each is good.
+    Of a text beyond ``most_bytes`` the beginning is learned.  This bounds what the driver holds.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; rows with anything else don't count).
     """
@@ -136,7 +139,8 @@ def training_rows(docs: DataFrame, labels: DataFrame, most_rows: int = 4000, mos
         .orderBy(F.xxhash64("doc_id"), "doc_id", "good")
         .limit(most_rows)
     )
-    texts = docs.where(F.octet_length("text") <= most_bytes).select("doc_id", "text")
+    piece = F.when(F.octet_length("text") > most_bytes, F.substring("text", 1, most_bytes // 4)).otherwise(F.col("text"))
+    texts = docs.where(F.col("text").isNotNull()).select("doc_id", piece.alias("text"))
     rows = texts.join(F.broadcast(drawn), "doc_id").orderBy("doc_id", "good").toPandas()
     return rows["text"].tolist(), rows["good"].to_numpy(np.float32)
 

@@ -3,11 +3,14 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from daytally.llm import language, private_data, quality
+from daytally.llm.texts import text_bytes
 from tests.llm.conftest import ODD_TEXTS, prose
 
 
@@ -148,3 +151,26 @@ def test_no_candidates_and_no_rows(documents):
     docs = documents(["no digits here"])
     assert private_data.learn(docs) == private_data.PrivateData(frozenset())
     assert private_data.find_private_data(docs.where(F.lit(False)), private_data.learn(docs)).count() == 0
+
+
+def test_quality_equals_a_plain_convolution_of_each_text_alone():
+    net = quality.ByteConvNet.start(3)
+    # Made-up texts whose words repeat across the borders between texts.
+    texts = ["abc abd", "abc", None, "", "abc abc ab", "x" * 50, " a a", "é è é è"]
+
+    def plain(text):
+        data, codes, start, before = text.encode(), [], 0, None
+        for k, byte in enumerate(data):
+            if k and data[k - 1] in b"\t\n\v\f\r ":
+                start, before = k, start
+            codes.append(byte + 256 * (before is not None and data[k - (start - before)] == byte))
+        codes += [0] * (quality.CHUNK + quality.STRIDE)
+        chunks = range(0, max(len(data), 1), quality.STRIDE)
+        found = [sum(net.filters[p, codes[c + p]].astype(float) for p in range(quality.CHUNK)) for c in chunks]
+        total = np.maximum(np.max(found, axis=0), 0) @ net.combine
+        return 1 / (1 + np.exp(-total))
+
+    scores = net.scores(*text_bytes(pa.array(texts)))
+    assert np.allclose(scores, [plain(t or "") for t in texts], atol=1e-6)
+    alone = [net.scores(*text_bytes(pa.array([t], pa.string())))[0] for t in texts]
+    assert scores.tolist() == alone
