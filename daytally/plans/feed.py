@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from daytally.functions.dates import hours_after_day_end, utc_date
 from daytally.functions.measures import is_invalid_measure, parse_measure, round_measure
 from daytally.plans.base_sql import reconciliation_sql
-from daytally.sinks.results import StoredRuns
+from daytally.sinks.results import StoredRuns, scratch_folder
 from daytally.sources import feed as S
 from daytally.sources.tables import SourceTables
 from daytally.spec import DEFAULT_SPEC, ReconSpec
@@ -52,6 +52,13 @@ def write_typed_feed(spark: SparkSession, root: str, out_path: str, spec: ReconS
     )
 
 
+def stored_daily_feed(spark: SparkSession, root: str, out_path: str | None = None, spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:
+    """Store the typed feed by business day (in a new scratch folder by default) and return it as stored."""
+    out_path = out_path or scratch_folder(spark, "typed-feed")
+    write_typed_feed(spark, root, out_path, spec)
+    return StoredRuns(spark, out_path).read().select(*load_daily_feed(spark, root, spec).columns)
+
+
 def settled_feed_rows(spark: SparkSession, root: str, spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:
     """Settled rows of day files with blank or broken measures filled with zero and flagged."""
     t = SourceTables.from_folder(spark, root)
@@ -123,6 +130,12 @@ def quarantine_invalid_rows(spark: SparkSession, root: str, out_path: str, spec:
     return stored.read()
 
 
+def stored_invalid_rows(spark: SparkSession, root: str, out_path: str | None = None, spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:
+    """Quarantine the invalid-measure rows (in a new scratch folder by default) and return them as stored."""
+    stored = quarantine_invalid_rows(spark, root, out_path or scratch_folder(spark, "quarantine"), spec)
+    return stored.select(*invalid_measure_rows(spark, root, spec).columns)
+
+
 def files_to_set_aside(feed_files: DataFrame, spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:
     """Listed day files whose header lacks a required column: they must not be read
     as if complete (see also ``read_daily_csv(set_aside=...)``)."""

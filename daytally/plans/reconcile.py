@@ -324,6 +324,12 @@ def write_reconciliation(spark: SparkSession, root: str, results_path: str, spec
     return results
 
 
+def stored_reconciliation(spark: SparkSession, root: str, results_path: str | None = None, spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:
+    """Reconcile every day, store the rows in the results table at ``results_path`` (a new scratch
+    folder by default), where they replace those of an earlier run, and return what it holds."""
+    return write_reconciliation(spark, root, results_path or scratch_folder(spark, "recon-days"), spec).read()
+
+
 def reconcile_csv_drops(
     spark: SparkSession,
     landing_root: str,

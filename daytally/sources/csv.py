@@ -19,15 +19,21 @@ from pyspark.sql.types import StringType, StructField, StructType
 from daytally.functions.dates import day_token, parse_period
 from daytally.spec import DEFAULT_SPEC, ReconSpec
 
-# Columns that may hold line breaks inside quotes; files carrying one are parsed in
-# multi-line mode (one task per file) and all others stay splittable.
-MULTILINE_COLUMNS = ("memo",)
-
-
 class MissingColumnsError(ValueError):
     """A day file lacks a column the reconciliation needs."""
 
 
+def files_with_broken_lines(spark: SparkSession, paths: list[str]) -> set[str]:
+    """The names of those files in which a quoted field goes on in the next line, so that a line has
+    an odd number of quotes.  One look at the lines in parallel; of the names, one for each day file
+    at most, only those found reach the driver."""
+    if not paths:
+        return set()
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    found = spark.read.text(paths).where(quotes % 2 == 1).select(F.col("_metadata.file_name").alias("name")).distinct()
+    return {row["name"] for row in found.collect()}
+
+
 def read_daily_csv(
     spark: SparkSession,
     root: str,
@@ -60,26 +66,25 @@ def read_daily_csv(
     for row in files.select("file_name", "header").collect():
         groups[row["header"]].append(f"{root.rstrip('/')}/{row['file_name']}")
 
-    frames = []
+    complete = {}
     for header, paths in groups.items():
-        names = header.split(",")
-        missing = [c for c in spec.required_columns if c not in names]
-        if missing:
-            if set_aside is None:
-                raise MissingColumnsError(f"{len(paths)} file(s) with header {header!r} lack {missing}")
+        missing = [c for c in spec.required_columns if c not in header.split(",")]
+        if not missing:
+            complete[header] = paths
+        elif set_aside is None:
+            raise MissingColumnsError(f"{len(paths)} file(s) with header {header!r} lack {missing}")
+        else:
             set_aside.extend(p.rsplit("/", 1)[-1] for p in paths)
-            continue
-        schema = StructType([StructField(n, StringType()) for n in names])
-        multiline = any(c in names for c in MULTILINE_COLUMNS)
-        frame = (
-            spark.read.option("header", True)
-            .option("multiLine", multiline)
-            .option("escape", '"')
-            .schema(schema)
-            .csv(paths)
-            .withColumn("file_name", F.col("_metadata.file_name"))
-        )
-        frames.append(frame)
+    # A file with a line break inside a field is parsed as a whole by one task; all others are split.
+    broken = files_with_broken_lines(spark, [p for paths in complete.values() for p in paths])
+    frames = []
+    for header, paths in complete.items():
+        schema = StructType([StructField(n, StringType()) for n in header.split(",")])
+        for multiline in (False, True):
+            chosen = [p for p in paths if (p.rsplit("/", 1)[-1] in broken) == multiline]
+            if chosen:
+                reader = spark.read.option("header", True).option("multiLine", multiline).option("escape", '"').schema(schema)
+                frames.append(reader.csv(chosen).withColumn("file_name", F.col("_metadata.file_name")))
     if not frames:
         schema = StructType(
             [StructField("file_name", StringType())]

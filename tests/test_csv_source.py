@@ -47,6 +47,16 @@ def test_columns_bind_by_header_name(spark, landing):
     assert moved.business_date == dt.date(2024, 5, 28)
 
 
+def test_a_line_break_in_any_column_keeps_its_row(spark, scratch_dir):
+    # Made-up product codes, one broken by a line end, in a file without free text.
+    header = "order_id,product_id,transaction_status,quantity,revenue"
+    _write(f"{scratch_dir}/Sales_Out_240601.csv", f'{header}\n1,"A\n1",settled,2,3\n2,"B ""2""",settled,4,5\n')
+    _write(f"{scratch_dir}/Sales_Out_240602.csv", f'{header}\n3,"C, ""3""",settled,6,7\n')
+    listing = spark.createDataFrame([(f"Sales_Out_24060{k}.csv", header) for k in (1, 2)], "file_name string, header string")
+    rows = sorted((r.order_id, r.product_id, r.quantity) for r in read_daily_csv(spark, scratch_dir, listing).collect())
+    assert rows == [("1", "A\n1", "2"), ("2", 'B "2"', "4"), ("3", 'C, "3"', "6")]
+
+
 def test_typed_measures_and_invalid_flag(spark, landing):
     root, listing = landing
     typed = typed_feed(read_daily_csv(spark, root, listing).withColumn("line_no", F.lit(None).cast("long")))

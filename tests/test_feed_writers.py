@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from daytally.plans import feed as FD
+from daytally.plans import reconcile as R
 from daytally.sinks.results import StoredRuns
 
 
@@ -20,6 +21,18 @@ def test_quarantine_holds_exactly_the_invalid_rows(spark, odd, scratch_dir):
     assert stored.where(~(F.col("bad_quantity") | F.col("bad_revenue"))).count() == 0
 
 
+def test_a_second_run_changes_no_stored_table(spark, odd, scratch_dir):
+    for name, run, rows in (
+        ("days", R.stored_reconciliation, R.reconcile_all_days(spark, odd)),
+        ("feed", FD.stored_daily_feed, FD.load_daily_feed(spark, odd)),
+        ("invalid", FD.stored_invalid_rows, FD.invalid_measure_rows(spark, odd)),
+    ):
+        for _ in range(2):
+            stored = run(spark, odd, f"{scratch_dir}/{name}")
+            assert stored.columns == rows.columns
+            assert stored.exceptAll(rows).isEmpty() and rows.exceptAll(stored).isEmpty(), name
+
+
 def test_files_lacking_required_columns_are_set_aside(spark):
     listing = spark.createDataFrame(
         [("Sales_Out_240601.csv", None, "order_id,product_id,quantity,revenue"),
