@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from daytally.plans import reconcile as R
 from daytally.sinks.results import ResultsTable
-from daytally.streaming import start_feed_reconciliation, start_table_load_totals
+from daytally.streaming import start_feed_reconciliation, start_overdue_alarms, start_table_load_totals
 from tests.fixture_days import FEED_SCHEMA, LISTING_SCHEMA, TABLE_SCHEMA, feed_rows, listing_rows, table_rows, write_tables
 
 
@@ -64,3 +64,22 @@ def test_feed_reconciliation_stream_equals_batch(spark, scratch_dir):
     got = ResultsTable(spark, f"{scratch_dir}/results").read()
     want = R.reconcile_all_days(spark, batch_root)
     assert Counter(tuple(r) for r in got.select(*want.columns).collect()) == Counter(tuple(r) for r in want.collect())
+
+
+def test_overdue_alarms_open_before_the_file_and_close_with_it(spark, scratch_dir):
+    day = lambda n: dt.date(2024, 5, n)
+    at = lambda n, hour: dt.datetime(2024, 5, n, hour)
+    # Day 1 is in time to the hour, day 2 late, day 3 has an empty file and then a copy, day 4 is not due.
+    batches = [
+        [("Sales_Out_240501.csv", at(2, 6), "h"), ("notes.txt", at(3, 7), None)],
+        [("Sales_Out_240502.csv", at(3, 9), "h"), ("Sales_Out_240503.csv", at(4, 1), None)],
+        [("Sales_Out_240503 (1).csv", at(4, 6), "h")],
+    ]
+    states, folders = [], (f"{scratch_dir}/out", f"{scratch_dir}/ckpt")
+    for k, rows in enumerate(batches):
+        _land(spark, rows, LISTING_SCHEMA, f"{scratch_dir}/in", k)
+        listing = _stream(spark, f"{scratch_dir}/in", LISTING_SCHEMA)
+        start_overdue_alarms(listing, *folders, day(1), day(4), available_now=True).awaitTermination()
+        states.append(sorted((r.business_date, r.due_at, r.closed_at) for r in ResultsTable(spark, folders[0]).read().collect()))
+    late = (day(2), at(3, 6), at(3, 9))
+    assert states == [[(day(2), at(3, 6), None)], [late], [late, (day(3), at(4, 6), None)]]
