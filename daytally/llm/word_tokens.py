@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
-from unicodedata import is_normalized
+from unicodedata import is_normalized, normalize
 
 import numpy as np
 
@@ -61,6 +61,11 @@ class WordTokenizer:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         text = text or ""
+        if not text.isascii():
+            text = normalize("NFC", text)
+            if not is_normalized("NFC", text.lower()):
+                # The tokenizer composes letters and marks first; lower case would compose anew.
+                return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if "\u03a3" not in text:  # a capital sigma's lower case depends on its place in Python only
             text = text.lower()
         # str.split() also parts at four control characters that the tokenizer keeps.
