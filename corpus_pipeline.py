@@ -1,5 +1,5 @@
-"""Prepares the table ``documents`` for training: drops poor texts, texts in no known language and
-near duplicates, removes personal data, and packs the rest into sequences.
+"""Prepares the table ``documents`` for training: drops poor texts, texts without letters or
+in unfamiliar scripts, and near duplicates, removes personal data, and packs the rest into sequences.
 
 Each stage takes the Spark session, the rows that the stage before has kept, and the folder of
 tables.  All but the last return the columns of ``documents``.
