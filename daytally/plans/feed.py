@@ -40,12 +40,11 @@ def write_typed_feed(spark: SparkSession, root: str, out_path: str, spec: ReconS
     """Store the typed feed, partitioned by business day, as the new content of the table at
     ``out_path``, and return the per-file report of invalid measures.
 
-    Rows are brought together by day before they are written, a busy day in several parts, so
-    a day has few files.
+    Rows are brought together by day before they are written, so a day has few files; Spark
+    splits busy days by their measured size.
     """
     stored = StoredRuns(spark, out_path)
-    part = F.pmod(F.xxhash64("line_no"), F.lit(8))
-    rows = load_daily_feed(spark, root, spec).repartition("business_date", part)
+    rows = load_daily_feed(spark, root, spec).hint("rebalance", "business_date")
     stored.replace(rows, partition_by="business_date")
     return stored.read().groupBy("business_date", "file_name").agg(
         F.count(F.lit(1)).alias("row_count"), F.count(F.when(F.col("invalid"), 1)).alias("invalid_rows")
@@ -126,7 +125,7 @@ def quarantine_invalid_rows(spark: SparkSession, root: str, out_path: str, spec:
     """Store the invalid-measure rows as the new content of their own table, and return it as
     stored.  Rows that a corrected file no longer has leave the table."""
     stored = StoredRuns(spark, out_path)
-    stored.replace(invalid_measure_rows(spark, root, spec).repartition("business_date"), partition_by="business_date")
+    stored.replace(invalid_measure_rows(spark, root, spec).hint("rebalance", "business_date"), partition_by="business_date")
     return stored.read()
 
 
