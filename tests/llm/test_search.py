@@ -60,3 +60,22 @@ def test_results_over_several_buckets_with_odd_rows(spark, monkeypatch):
 def test_large_numbers_stay_exact():
     a = np.array([[2**30, 1]], np.int64)
     assert top_k.products(a, a).tolist() == [[2**60 + 1]]
+
+
+def test_repeated_rows_hide_no_hit(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "BUCKET", 16)
+    rng = np.random.default_rng(9)
+    vectors = rng.integers(-50, 50, (90, 5)) * np.repeat([1, 3, 40], 30)[:, None]
+    ids = [k // 2 if k < 20 else k for k in range(90)]  # the first ten ids have two vectors each
+    rows = [(i, v.tolist()) for i, v in zip(ids, vectors, strict=True)]
+    df = spark.createDataFrame(rows * 3 + rows[-1:] * 50, "vec_id bigint, vector array<bigint>")
+    found = {}
+    for r in top_products(df, F.col("vec_id") % 3 == 0, 4).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    scores = {}
+    for a, x in rows:
+        for b, y in rows:
+            if a % 3 == 0 and a != b:
+                of = scores.setdefault(a, {})
+                of[b] = max(of.get(b, -(10**9)), int(np.dot(x, y)))
+    assert found == {a: sorted(of.items(), key=lambda s: (-s[1], s[0]))[:4] for a, of in scores.items()}
