@@ -6,21 +6,23 @@ the sample contains.  Few phrases mean that the text resembles the sample; phras
 logarithm of the sample's length, over the text's length, estimate the cross-entropy, and the
 language with the smallest estimate wins.
 
-Parsing runs in numpy on all texts of a batch at once, in segments of ``SEGMENT`` symbols; a
-phrase ends where its segment ends.
+Parsing runs in numpy on all texts of a batch at once, in segments of ``SEGMENT`` symbols.  A
+segment first assumes that a phrase begins with it, and is parsed again from where the segment
+before it has really ended, until no end changes: phrases may be of any length.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache, reduce
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.llm.texts import kept_rows, text_bytes, with_results
+from daytally.operators.lineage import materialize
 
 SEGMENT = 256
 UNDETERMINED = "und"
@@ -97,6 +99,18 @@ def parsers(samples: tuple[tuple[str, bytes], ...]) -> tuple[np.ndarray, int, li
     return column, width, tables
 
 
+def parse(table: np.ndarray, steps: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each segment (a column of ``steps``) ends if it begins in ``state``, and how many phrases
+    end within it."""
+    ended = np.zeros(steps.shape[1], np.int32)
+    for c in steps:
+        state = table[state + c]
+        over = state >> 31
+        ended -= over
+        state = state ^ over
+    return state, ended
+
+
 def phrase_counts(column: pa.Array, samples: tuple[tuple[str, bytes], ...]) -> tuple[np.ndarray, np.ndarray]:
     """Phrases that each text needs by each language (text x language), and its symbols."""
     codes, width, tables = parsers(samples)
@@ -109,13 +123,17 @@ def phrase_counts(column: pa.Array, samples: tuple[tuple[str, bytes], ...]) -> t
     steps = np.ascontiguousarray(lanes.reshape(-1, SEGMENT).T)
     counts = np.empty((len(lengths), len(tables)), np.int64)
     for k, table in enumerate(tables):
-        state, ended = np.zeros(steps.shape[1], np.int32), np.ones(steps.shape[1], np.int32)
-        for c in steps:
-            state = table[state + c]
-            over = state >> 31
-            ended -= over
-            state ^= over
-        counts[:, k] = np.add.reduceat(ended, first)
+        begun = np.zeros(steps.shape[1], np.int32)
+        reached, ended = parse(table, steps, begun)
+        while True:
+            before = np.concatenate([[0], reached[:-1]]).astype(np.int32)
+            before[first] = 0
+            changed = np.flatnonzero(before != begun)
+            if not len(changed):
+                break
+            begun = before
+            reached[changed], ended[changed] = parse(table, steps[:, changed], begun[changed])
+        counts[:, k] = np.add.reduceat(ended, first) + 1
     return counts, lengths
 
 
@@ -161,21 +179,19 @@ def sample_languages(docs: DataFrame, most_bytes: int = 20_000, most_rows: int =
     holds.  Rows without a ``doc_id`` are not drawn."""
     named = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull())
     lettered = F.col("text").rlike(r"\p{L}")
-    languages = sorted(r[0] for r in named.where(lettered).select("lang").distinct().collect())
-    if not languages:
-        return ()
-    drawn = [named.where(F.col("lang") == x).where(lettered).select("doc_id", "lang").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows) for x in languages]
-    ids = reduce(DataFrame.unionAll, drawn)
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    drawn = named.where(lettered).select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= most_rows)
+    ids = materialize(drawn.select("doc_id", "lang").distinct())
     # Without the signs between letters, the middle of a lettered text has letters too.
     letters = F.regexp_replace("text", r"[\x00-\x7F&&[^A-Za-z]]+", " ").cast("binary")
     start = F.greatest(F.lit(0), F.floor((F.octet_length("letters") - most_bytes) / 2)).cast("int") + 1
     rows = named.where(lettered).join(F.broadcast(ids), ["doc_id", "lang"]).select("doc_id", "lang", letters.alias("letters"))
     rows = rows.select("doc_id", "lang", F.substring("letters", start, F.lit(most_bytes)).alias("piece")).collect()
-    samples = []
-    for name in languages:
-        pieces = sorted((r["doc_id"], bytes(r["piece"]).decode(errors="ignore")) for r in rows if r["lang"] == name)
-        samples.append((name, shared_out([symbols(pa.array([p]))[0].tobytes() for _, p in pieces], most_bytes)))
-    return tuple(samples)
+    pieces: dict[str, list[tuple]] = {}
+    for r in rows:
+        pieces.setdefault(r["lang"], []).append((r["doc_id"], bytes(r["piece"]).decode(errors="ignore")))
+    letters_of = {name: [symbols(pa.array([p]))[0].tobytes() for _, p in sorted(held)] for name, held in pieces.items()}
+    return tuple((name, shared_out(letters_of[name], most_bytes)) for name in sorted(pieces))
 
 
 def detect_language(docs: DataFrame, samples: tuple[tuple[str, bytes], ...]) -> DataFrame:
