@@ -3,7 +3,7 @@
 E-mail addresses, IP addresses, payment cards and phone numbers have exact patterns.  Other
 private strings, such as access tokens, have none, and no labelled examples exist.  They are
 found by weak supervision: rules of three sorts (patterns, word lists and context) vote for or
-against every string that holds a digit; expectation-maximisation over all votes of the corpus
+against every string that holds a digit or is given as a credential; expectation-maximisation over all votes of the corpus
 estimates how reliable each rule is and how likely each string is private; and a classifier
 learns these likelihoods from the form of the string and its surroundings, and decides.
 
@@ -14,7 +14,7 @@ gathered.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from hashlib import sha256
 
@@ -36,7 +36,9 @@ DIGIT = re.compile(r"[0-9]")
 NO_DIGIT = re.compile(r"[^0-9]+")
 
 STRING = re.compile(r"[A-Za-z0-9_+/=.@-]*")
-LEAST_LENGTH, REACH, LONGEST = 8, 32, 512
+#: A string without digits that something is set to
+GIVEN = re.compile(r"[=:]\s{0,3}['\"]?([A-Za-z][A-Za-z_+/=.@-]{7,}+)(?![0-9])")
+LEAST_LENGTH, REACH = 8, 32
 CREDENTIALS = ("token", "secret", "password", "passwd", "pwd", "key", "auth", "bearer", "credential", "login")
 PERSONAL = ("ssn", "passport", "iban", "account", "born", "phone", "licence no", "customer", "patient")
 PUBLIC = ("version", "page", "section", "copyright", "isbn", "doi", "http", "www", "commit", "issue", "chapter")
@@ -86,26 +88,48 @@ def patterned(text: str) -> tuple[list[Span], list[tuple[int, int]]]:
     return found, looked + [(a, b) for _, a, b in found]
 
 
-def candidates(text: str, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
-    """Strings of ``LEAST_LENGTH`` characters or more that hold a digit and touch no taken place."""
-    taken = sorted(taken)
-    at, k = 0, 0
+def untouched(spans: Iterable[tuple[int, int]], taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Those of the ascending ``spans`` that overlap no taken place."""
+    taken, k = sorted(taken), 0
+    for start, end in spans:
+        while k < len(taken) and taken[k][1] <= start:
+            k += 1
+        if k == len(taken) or taken[k][0] >= end:
+            yield start, end
+
+
+def with_digits(text: str) -> Iterator[tuple[int, int]]:
+    """Strings of ``LEAST_LENGTH`` characters or more that hold a digit."""
+    at = 0
     while digit := DIGIT.search(text, at):
         start = digit.start()
         while start > at and STRING.fullmatch(text[start - 1]):
             start -= 1
         end = STRING.match(text, digit.start()).end()
-        while k < len(taken) and taken[k][1] <= start:
-            k += 1
-        if end - start >= LEAST_LENGTH and not any(a < end for a, _ in taken[k : k + 1]):
+        if end - start >= LEAST_LENGTH:
             yield start, end
         at = end
 
 
+def given_words(text: str) -> Iterator[tuple[int, int]]:
+    """Strings without digits that a credential is set to, as in ``password: ...``."""
+    for m in GIVEN.finditer(text):
+        before = text[max(0, m.start() - REACH) : m.start()].lower()
+        if any(w in before for w in CREDENTIALS):
+            yield m.span(1)
+
+
+def candidates(text: str, taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """All strings that the rules vote on, in order.  They touch no taken place."""
+    found = list(untouched(with_digits(text), taken))
+    return sorted([*found, *untouched(given_words(text), taken + found)])
+
+
 def votes_and_form(text: str, start: int, end: int) -> tuple[str, str]:
     """One letter for each rule: p for private, n for not, and - for no opinion; and the form:
     length, make-up and surroundings, as one letter each."""
-    string = text[start : min(end, start + LONGEST)]
+    string = text[start:end]
+    lower = string.lower()
     before, after = text[max(0, start - REACH) : start].lower(), text[end : end + 1]
     digits = sum(c.isdigit() for c in string)
     letters = sum(c.isalpha() for c in string)
@@ -117,13 +141,13 @@ def votes_and_form(text: str, start: int, end: int) -> tuple[str, str]:
         "n" if letters == 0 or digits <= 4 and string[-digits:].isdigit() else "-",
         "p" if any(w in before for w in CREDENTIALS) else "-",
         "p" if any(w in before for w in PERSONAL) else "-",
-        "n" if any(w in before or w in string.lower() for w in PUBLIC) else "-",
+        "n" if any(w in before or w in lower for w in PUBLIC) else "-",
         "p" if quoted else "n" if before[-1:].isspace() and after in ("", " ", "\n", ".", ",") else "-",
         "p" if given else "-",
     )
     form = (
         "abcd"[sum(len(string) >= n for n in (12, 20, 32))],
-        "m" if mixed else "d" if not letters else "o",
+        "m" if mixed else "d" if not letters else "o" if digits else "l",
         "q" if quoted else "-",
         "g" if given else "-",
         "w" if any(w in before for w in CREDENTIALS + PERSONAL) else "-",
@@ -194,7 +218,7 @@ def learn(docs: DataFrame) -> PrivateData:
 
     def cast(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
-            texts = [t for t in batch.column("text").to_pylist() if t and DIGIT.search(t)]
+            texts = filter(None, batch.column("text").to_pylist())
             rows = [votes_and_form(t, a, b) for t in texts for a, b in candidates(t, patterned(t)[1])]
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.string()) for k in (0, 1)], ["votes", "form"])
 

@@ -174,3 +174,39 @@ def test_quality_equals_a_plain_convolution_of_each_text_alone():
     assert np.allclose(scores, [plain(t or "") for t in texts], atol=1e-6)
     alone = [net.scores(*text_bytes(pa.array([t], pa.string())))[0] for t in texts]
     assert scores.tolist() == alone
+
+
+@pytest.mark.parametrize("segment", [4, 256])
+def test_phrases_equal_those_of_a_greedy_parse(monkeypatch, segment):
+    monkeypatch.setattr(language, "SEGMENT", segment)
+    samples = (("aa", b" abra cadabra abracadabra " * 40), ("bb", b" barbara " + b"a" * 700))
+    rng = random.Random(4)
+    texts = ["abra cadabra abracadabra " * 30, "a" * 1500, "", None, "b", "abra cadabra", "q" * 9]
+    texts += ["".join(rng.choices("abrcd q", k=rng.randint(1, 60))) for _ in range(200)]
+
+    def parsed(text, sample):
+        phrase, count = b"", 1
+        for c in language.symbols(pa.array([text]))[0].tobytes():
+            if phrase + bytes([c]) in sample:
+                phrase += bytes([c])
+            else:
+                count, phrase = count + 1, bytes([c]) if bytes([c]) in sample else b""
+        return count
+
+    counts, _ = language.phrase_counts(pa.array(texts), samples)
+    assert counts.tolist() == [[parsed(t or "", s) for _, s in samples] for t in texts]
+
+
+def test_credentials_without_digits_are_found(documents, rng):
+    """The passwords are made up for the test."""
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=14)) for _ in range(40)]
+    texts = [f'{prose(rng, 20)} password = "{w}" {prose(rng, 5)}' for w in words] + [f"{prose(rng, 20)}: {prose(rng, 9)}" for _ in range(60)]
+    texts += [f'token = "{"a1b2c3d4e5" * 300}"'] * 20 + [f"{prose(rng, 20)} on page 1234567890 of version 10.11.12-b {prose(rng, 5)}" for _ in range(40)]
+    docs = documents(texts)
+    found = {r.doc_id: r.spans for r in private_data.find_private_data(docs, private_data.learn(docs)).collect()}
+    for k, w in enumerate(words):
+        start = texts[k].index(w)
+        assert found[k] == f"secret:{start}:{start + 14}"
+    assert all(found[k] == "" for k in range(40, 100))
+    assert all(found[k] == "secret:9:3009" for k in range(100, 120))
+    assert all(found[k] == "" for k in range(120, 160))
