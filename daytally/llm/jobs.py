@@ -98,10 +98,10 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 
 
-def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's fingerprint beside that of an edited version, whose last quarter is
-    replaced by the beginning of the next document, and how alike they are."""
-    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+def compare_edits(docs: DataFrame) -> DataFrame:
+    """The fingerprint of every text beside that of an edited version, whose last quarter is
+    replaced by the beginning of the next document, and how alike they are.  ``docs`` has ``text``,
+    which is never null, and ``doc_id``, which is never null or repeated."""
     sizes = materialize(docs.select("doc_id", F.char_length("text").cast("long").alias("n_chars")))
     order = materialize(numbered(sizes, ["doc_id"], "place"))
     count = order.count()
@@ -131,6 +131,21 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's fingerprint, and how like those of its edited text and of the next
+    document it is.  Rows that repeat both ``doc_id`` and text are one document.  Different texts with
+    one ``doc_id``, or without any, are documents of their own, in the order of their digests."""
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    if docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("held")).where("held > 1 or doc_id is null").isEmpty():
+        return compare_edits(docs)
+    told = docs.withColumn("digest", F.sha2(F.col("text").cast("binary"), 256))
+    places = materialize(numbered(told.select("doc_id", "digest").distinct(), ["doc_id", "digest"], "place")).alias("p")
+    same = F.col("t.doc_id").eqNullSafe(F.col("p.doc_id")) & (F.col("t.digest") == F.col("p.digest"))
+    texts = told.alias("t").join(places, same).select(F.col("place").alias("doc_id"), "text").dropDuplicates(["doc_id"])
+    found = compare_edits(materialize(texts)).withColumnRenamed("doc_id", "place")
+    return found.join(places.select("doc_id", "place"), "place").select("doc_id", *[c for c in found.columns if c != "place"])
+
+
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five largest inner products of every fiftieth embedding with all others, in whole
     numbers of 1/256."""
