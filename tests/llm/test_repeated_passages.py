@@ -1,7 +1,10 @@
 """Repeated passages equal those found by counting every string."""
 
 import hashlib
+import subprocess
+import sys
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -78,3 +81,14 @@ def test_deep_shallow_sorting_finds_equal_suffixes():
     counts = Counter(bytes(s) for s in strings)
     got = R.deep_shallow(words, np.arange(200) * R.LENGTH, np.zeros(200, np.int64))
     assert got.tolist() == [counts[bytes(s)] > 1 for s in strings]
+
+
+def test_hashes_are_the_same_in_whatever_order_a_worker_imports_modules():
+    names = ["repeated_passages", "near_duplicates"]
+    show = "print(repeated_passages.SYMBOLS.tolist(), near_duplicates.FACTORS.tolist())"
+    found = set()
+    for order in (names, names[::-1]):
+        code = "; ".join([*[f"from daytally.llm import {n}" for n in order], show])
+        run = subprocess.run([sys.executable, "-c", code], cwd=Path(__file__).parents[2], capture_output=True, text=True, check=True)
+        found.add(run.stdout)
+    assert len(found) == 1
