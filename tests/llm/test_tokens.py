@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from daytally.llm.byte_pairs import SPLIT, ByteTokenizer, check_round_trip, encode
-from daytally.llm.packing import pack, plan
+from daytally.llm.packing import fractional_solution, pack, plan
 from daytally.llm.token_counts import count_tokens
 from daytally.llm.word_tokens import WordTokenizer
 from tests.llm.conftest import ODD_TEXTS, prose
@@ -90,6 +90,16 @@ def test_plan_solves_what_filling_sequences_does_not(rng):
         assert sum(u.times for u in plan(histogram, 12)) <= fewest(tuple(sorted(histogram.items())), 12) + 1
 
 
+def test_fractional_solution_covers_many_lengths_as_well_as_few():
+    for lengths in (range(500, 510), range(20, 1600)):
+        count = np.zeros(2049, np.int64)
+        count[lengths] = np.arange(len(lengths)) % 50 + 1
+        covered = np.zeros(2049)
+        for held, times in fractional_solution(count, 2048):
+            np.add.at(covered, list(held), times)
+        assert (covered >= count - 1e-6).all()
+
+
 @lru_cache(maxsize=None)
 def fewest(left, capacity):
     left = tuple((length, n) for length, n in left if n)
