@@ -22,8 +22,8 @@ def running_totals(r: Reconciliation, spec: ReconSpec = DEFAULT_SPEC) -> DataFra
     one window runs over a day's minutes, which the calendar bounds, another within each minute.
     """
     sums = [f"tbl_{m.name}" for m in spec.measures]
-    loads = T.table_rows(r.table, spec).groupBy("business_date", F.col(spec.table_loaded_column).alias("at"))
-    loads = loads.agg(*[F.sum(m.table_column).alias(c) for m, c in zip(spec.measures, sums, strict=True)])
+    measures = [F.col(m.table_column).alias(c) for m, c in zip(spec.measures, sums, strict=True)]
+    loads = T.table_rows(r.table, spec).select("business_date", F.col(spec.table_loaded_column).alias("at"), *measures)
     files = r.listed.select("business_date", F.col("landed_at").alias("at"), *[F.lit(None).cast(loads.schema[c].dataType).alias(c) for c in sums])
     moments = loads.unionByName(files).groupBy("business_date", "at").agg(*[F.sum(c).alias(c) for c in sums])
     moments = materialize(moments.withColumn("minute", F.floor(F.unix_micros("at") / 60_000_000)))
