@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from daytally.operators import diff as D
 from daytally.operators import totals as T
+from daytally.operators.lineage import materialize
 from daytally.sources.feed import listed_days, settled_rows, typed_feed
 from daytally.spec import DEFAULT_SPEC, ReconSpec
 
@@ -157,6 +158,21 @@ class Reconciliation:
         joined = self.key_mismatches.join(statuses, "business_date", "inner")
         return joined.where(F.col("_day_status") == "mismatch").drop("_day_status")
 
+    def stored(self) -> Reconciliation:
+        """This reconciliation with ``summary`` and ``details`` computed once and stored, for plans
+        that read them several times.
+
+        The verdicts come first, so that only the keys of mismatch days are moved and paired.  The
+        calendar bounds these days, so every task can have them.
+        """
+        self.summary = materialize(self.summary, "verdicts")
+        days = F.broadcast(self.mismatch_days)
+        source = T.source_key_sums(self.settled.join(days, "business_date", "left_semi"), self.spec)
+        table = T.table_key_sums(T.table_rows(self.table, self.spec).join(days, "business_date", "left_semi"), self.spec)
+        pairs = D.pair_keys(D.source_key_totals(source, self.spec), D.table_key_totals(table, self.spec), self.spec)
+        self.details = materialize(D.project_details(D.filter_mismatches(pairs, self.spec), self.spec), "details")
+        return self
+
     @cached_property
     def line_items(self) -> DataFrame:
         """Every key of every available day with its diff class."""

@@ -70,7 +70,7 @@ def mismatch_details_all_days(spark: SparkSession, root: str, spec: ReconSpec =
 
 def nested_mismatch_lists(spark: SparkSession, root: str, spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:
     """Each mismatch day's detail rows as one sorted list capped at ``max_details``."""
-    r = reconciliation(spark, root, spec)
+    r = reconciliation(spark, root, spec).stored()
     return nest_details(r.details, r.mismatch_days, spec)
 
 
@@ -81,14 +81,14 @@ def _with_nested(r: Reconciliation, summary: DataFrame, spec: ReconSpec) -> Data
 
 def day_result_json(spark: SparkSession, root: str, spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:
     """Each day's result serialized in one of three JSON shapes: error, match, mismatch."""
-    r = reconciliation(spark, root, spec)
+    r = reconciliation(spark, root, spec).stored()
     j = _with_nested(r, r.summary_via_keys, spec).withColumn("token", format_period("business_date", spec))
     return j.select("business_date", "status", result_json(spec).alias("payload"))
 
 
 def render_day_reports(spark: SparkSession, root: str, spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:
     """Each day's result as a short Markdown report."""
-    r = reconciliation(spark, root, spec)
+    r = reconciliation(spark, root, spec).stored()
     j = _with_nested(r, r.summary_via_keys, spec)
     return j.select("business_date", "status", markdown_report(spec).alias("report"))
 
@@ -113,7 +113,7 @@ def reconcile_day(spark: SparkSession, root: str, token: str = "240527", spec: R
             out = out.withColumn(c, F.lit(None).cast(spec.output_type))
         out = out.withColumn("details", F.lit(None)).withColumn("detail_count", F.lit(0)).withColumn("truncated", F.lit(False))
         return out.select("token", "business_date", "status", result_json(spec).alias("payload"))
-    r = reconciliation(spark, root, spec, days=[day])
+    r = reconciliation(spark, root, spec, days=[day]).stored()
     day_row = base.join(r.summary_via_keys, "business_date", "left")
     j = _with_nested(r, day_row, spec).withColumn("status", F.coalesce(F.col("status"), F.lit("error")))
     return j.select("token", "business_date", "status", result_json(spec).alias("payload"))

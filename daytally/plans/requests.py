@@ -44,7 +44,7 @@ def resolve_request_dates(spark: SparkSession, root: str) -> DataFrame:
 
 def day_answers(reconciliation: Reconciliation, spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:
     """Per day in scope: verdict, variances and Markdown report."""
-    r = reconciliation
+    r = reconciliation.stored()
     nested = nest_details(r.details, r.mismatch_days, spec)
     return r.summary_via_keys.join(nested, "business_date", "left").select(
         "business_date", "status", "volume_variance", "revenue_variance", markdown_report(spec).alias("report")
