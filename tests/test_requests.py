@@ -75,3 +75,19 @@ def test_fast_day_file_date_agrees_with_token_parse(spark):
     df = spark.createDataFrame([(n,) for n in names], "file_name string")
     n = F.col("file_name")
     assert df.where(~F.equal_null(day_file_date(n), parse_period(day_token(n)))).count() == 0
+
+
+def test_day_answers_read_the_tables_once(spark, scratch_dir):
+    """Counts, lists and verdicts all come from stored rows, which equal those computed directly."""
+    from daytally.operators.reconcile import Reconciliation
+    from daytally.plans.requests import day_answers
+    from daytally.sources.tables import SourceTables
+    from tests.fixture_days import write_tables
+
+    write_tables(spark, scratch_dir)
+    t = SourceTables.from_folder(spark, scratch_dir)
+    direct, kept = (Reconciliation(t.sales_feed, t.feed_files, t.settled_data) for _ in range(2))
+    assert day_answers(kept).inputFiles() == []
+    for name in ("summary", "details"):
+        assert getattr(direct, name).inputFiles()
+        assert sorted(map(str, getattr(kept, name).collect())) == sorted(map(str, getattr(direct, name).collect()))
