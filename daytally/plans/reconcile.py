@@ -369,7 +369,7 @@ def reconcile_landing_folder(
     table = read_table(spark, table_name)
     if token:
         table = table.where(F.to_date(spec.table_date_column) == parse_period(F.lit(token), spec))
-    r = Reconciliation(rows, usable, table, spec)
+    r = Reconciliation(rows, usable, table, spec).stored()
     days = r.summary_via_keys
     if token:
         asked = spark.range(1).select(parse_period(F.lit(token), spec).alias("business_date"), F.lit(token).alias("token"))
