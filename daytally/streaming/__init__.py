@@ -9,7 +9,7 @@ restart after a stop neither loses nor repeats input.
 from daytally.streaming.alarms import start_overdue_alarms
 from daytally.streaming.feed import day_events, start_feed_reconciliation, streaming_day_results
 from daytally.streaming.loads import start_table_load_totals, table_load_totals
-from daytally.streaming.requests import answer_batch, start_request_answers
+from daytally.streaming.requests import answer_batch, read_answers, start_request_answers
 
 __all__ = [
     "start_overdue_alarms",
@@ -19,5 +19,6 @@ __all__ = [
     "table_load_totals",
     "start_table_load_totals",
     "answer_batch",
+    "read_answers",
     "start_request_answers",
 ]

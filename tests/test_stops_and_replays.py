@@ -1,6 +1,7 @@
 """Stored tables and streams that stop, start again, or get the same rows twice."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from daytally.operators.sketches import multiset_fingerprint
 from daytally.plans import feed as FD
 from daytally.plans import requests as Q
 from daytally.sinks.results import ResultsTable
-from daytally.streaming import start_feed_reconciliation, start_request_answers
+from daytally.streaming import read_answers, start_feed_reconciliation, start_request_answers
 from tests.fixture_days import EXPECTED, FEED_SCHEMA, LISTING_SCHEMA, TABLE_SCHEMA, day, feed_rows, listing_rows, table_rows, write_tables
 from tests.test_streaming import _land, _stream
 
@@ -74,6 +75,29 @@ def test_requests_are_answered_once_however_late(spark, scratch_dir):
     assert run() == [(1, "match"), (2, "error"), (3, "match"), (4, "error")]
 
 
+def test_a_long_report_is_stored_once_for_all_its_requests(spark, scratch_dir):
+    """The requests and reports are made up for the test; the reports can't be compressed much."""
+    days = [day(f"2024-05-{k:02}") for k in range(1, 31)]
+    text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(1000)), lambda n: F.sha2(F.concat_ws(" ", "business_date", n), 256)), "")
+    known = spark.createDataFrame([(d,) for d in days], "business_date date")
+    null = F.lit(None).cast("decimal(38,2)")
+    answers = known.select("business_date", F.lit("mismatch").alias("status"), null.alias("volume_variance"), null.alias("revenue_variance"), text.alias("report"))
+    log = [(k, dt.datetime(2024, 6, 1), f"2405{k % 31 + 1:02}") for k in range(1500)]
+    _land(spark, log, REQUESTS, f"{scratch_dir}/in", 0)
+    stream = _stream(spark, f"{scratch_dir}/in", spark.createDataFrame([], REQUESTS).schema)
+    start_request_answers(stream, lambda: answers, f"{scratch_dir}/out", f"{scratch_dir}/state", available_now=True).awaitTermination()
+    reports = {r.business_date: r.report for r in answers.collect()}
+    got = {r.request_id: r for r in read_answers(spark, f"{scratch_dir}/out").collect()}
+    assert len(got) == len(log)
+    for k, r in got.items():
+        if k % 31 < 30:
+            assert (r.status, r.report) == ("mismatch", reports[days[k % 31]])
+        else:  # the last day of the month is not in scope
+            assert r.status == "error" and "has not arrived" in r.report
+    stored = sum(f.stat().st_size for f in Path(scratch_dir).glob("out*/**/*.parquet"))
+    assert stored < 2 * sum(map(len, reports.values()))
+
+
 def test_feed_stream_goes_on_after_a_stop(spark, scratch_dir):
     parts = {"listing": (listing_rows(), LISTING_SCHEMA), "feed": (feed_rows(), FEED_SCHEMA), "table": (table_rows(), TABLE_SCHEMA)}
     for half in range(2):
