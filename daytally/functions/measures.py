@@ -26,16 +26,17 @@ def is_plain_decimal(text: Column | str) -> Column:
     return F.trim(_col(text)).rlike(PLAIN_DECIMAL)
 
 
-def parse_measure(text: Column | str, spec: ReconSpec = DEFAULT_SPEC) -> Column:
-    """The text as a decimal of the spec's input type when it is a plain decimal, otherwise NULL."""
+def parse_measure(text: Column | str, spec: ReconSpec = DEFAULT_SPEC, plain: Column | None = None) -> Column:
+    """The text as a decimal of the spec's input type when it is a plain decimal, otherwise NULL.
+    ``plain`` is a column that already says whether it is one."""
     t = _col(text)
-    return F.when(is_plain_decimal(t), F.trim(t).try_cast(spec.input_type))
+    return F.when(is_plain_decimal(t) if plain is None else plain, F.trim(t).try_cast(spec.input_type))
 
 
-def is_invalid_measure(text: Column | str) -> Column:
+def is_invalid_measure(text: Column | str, plain: Column | None = None) -> Column:
     """True exactly when the text is non-NULL and not a plain decimal, however long."""
     t = _col(text)
-    return t.isNotNull() & ~is_plain_decimal(t)
+    return t.isNotNull() & ~(is_plain_decimal(t) if plain is None else plain)
 
 
 def round_measure(value: Column | str, spec: ReconSpec = DEFAULT_SPEC) -> Column:

@@ -8,11 +8,11 @@ day available.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.functions.dates import day_file_date, day_token, parse_period
-from daytally.functions.measures import is_invalid_measure, parse_measure
+from daytally.functions.dates import day_file_date, day_token, format_period, parse_period
+from daytally.functions.measures import is_invalid_measure, is_plain_decimal, parse_measure
 from daytally.operators.filters import fill_measures, filter_status
 from daytally.spec import DEFAULT_SPEC, ReconSpec
 
@@ -39,6 +39,14 @@ def listed_days(feed_files: DataFrame, spec: ReconSpec = DEFAULT_SPEC) -> DataFr
     )
 
 
+def day_file_names(spark: SparkSession, spec: ReconSpec = DEFAULT_SPEC) -> DataFrame:
+    """The name of the day file of each day from 2000 to 2099, with its ``business_date``."""
+    day = F.date_add(F.lit("2000-01-01").cast("date"), F.col("id").cast("int"))
+    name = F.concat(F.lit(spec.file_prefix), format_period(day, spec), F.lit(spec.file_suffix))
+    names = spark.range(36525, numPartitions=1).select(name.alias("file_name"), day.alias("business_date"))
+    return names.where(day_file_date("file_name", spec) == F.col("business_date"))
+
+
 def day_file_rows(sales_feed: DataFrame, spec: ReconSpec = DEFAULT_SPEC, listing: DataFrame | None = None) -> DataFrame:
     """Rows of day files with ``business_date`` from the file name; rows of stray files
     are dropped.
@@ -46,12 +54,11 @@ def day_file_rows(sales_feed: DataFrame, spec: ReconSpec = DEFAULT_SPEC, listing
     With the landing ``listing`` the name is looked up instead of parsed on every
     row: the listing holds one row per landed file, so Spark broadcasts it when its
     measured size is under the broadcast threshold and shuffles it otherwise.  Only
-    rows whose file is missing from the listing have their name parsed.
+    rows whose file is missing from the listing have their name parsed.  Without a
+    listing, as in a stream, the name is looked up among those of all days.
     """
     if listing is None:
-        return sales_feed.withColumn("business_date", day_file_date("file_name", spec)).where(
-            F.col("business_date").isNotNull()
-        )
+        return sales_feed.join(F.broadcast(day_file_names(sales_feed.sparkSession, spec)), "file_name")
     names = listing.select(
         F.col("file_name").alias("_listed_name"), day_file_date("file_name", spec).alias("_listed_date")
     ).distinct()
@@ -70,10 +77,13 @@ def typed_feed(sales_feed: DataFrame, spec: ReconSpec = DEFAULT_SPEC, listing: D
     when a non-NULL measure text is not a plain decimal.
     """
     rows = day_file_rows(sales_feed, spec, listing)
-    measure_cols = [parse_measure(m.feed_column, spec).alias(m.feed_column) for m in spec.measures]
+    # A column of its own, so that each text is tested once for both its value and the flag.
+    plain = {m.name: f"_plain_{m.name}" for m in spec.measures}
+    rows = rows.withColumns({plain[m.name]: is_plain_decimal(m.feed_column) for m in spec.measures})
+    measure_cols = [parse_measure(m.feed_column, spec, F.col(plain[m.name])).alias(m.feed_column) for m in spec.measures]
     invalid = F.lit(False)
     for m in spec.measures:
-        invalid = invalid | is_invalid_measure(m.feed_column)
+        invalid = invalid | is_invalid_measure(m.feed_column, F.col(plain[m.name]))
     return rows.select(
         "business_date",
         "file_name",

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from daytally.functions.dates import day_token, parse_period
 from daytally.functions.measures import is_invalid_measure, parse_measure
 from daytally.functions.requests import with_request_date
+from daytally.sources.feed import day_file_rows, settled_rows, typed_feed
+from tests.fixture_days import FEED_SCHEMA
 
 
 def test_day_file_names_end_with_the_suffix(spark):
@@ -24,6 +26,21 @@ def test_measures(spark):
     assert [r[1] for r in got] == [False, False, True, False, False, True, False]
 
 
+def test_feed_rows_get_the_day_of_their_file(spark):
+    # Made-up names of real and impossible days, and of stray files.
+    names = [f"Sales_Out_{y:02d}{m:02d}{d:02d}.csv" for y in range(100) for m in range(14) for d in (0, 1, 15, 28, 29, 30, 31, 32)]
+    names += ["Sales_Out_240605.csv", "Sales_Out_240605.csv", "Sales_Out_240605.CSV", "Sales_Out_240605.csv ", "Sales_Out_20240605.csv", None]
+    df = spark.createDataFrame([(n,) for n in names], "file_name string")
+    want = df.select("file_name", parse_period(day_token("file_name")).alias("business_date")).where("business_date IS NOT NULL")
+    assert sorted(map(tuple, day_file_rows(df).select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_each_measure_text_is_tested_once(spark):
+    rows = settled_rows(typed_feed(spark.createDataFrame([], FEED_SCHEMA)))
+    sums = rows.groupBy("business_date").agg(F.sum("quantity"), F.sum("revenue"), F.count_if("invalid"))
+    assert sums._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") <= 2
+
+
 @pytest.mark.parametrize(
     ("request_text", "form", "day"),
     [
