@@ -54,11 +54,16 @@ def day_file_rows(sales_feed: DataFrame, spec: ReconSpec = DEFAULT_SPEC, listing
     With the landing ``listing`` the name is looked up instead of parsed on every
     row: the listing holds one row per landed file, so Spark broadcasts it when its
     measured size is under the broadcast threshold and shuffles it otherwise.  Only
-    rows whose file is missing from the listing have their name parsed.  Without a
-    listing, as in a stream, the name is looked up among those of all days.
+    rows whose file is missing from the listing have their name parsed.  A stream has
+    no listing to look into, so there the name is looked up among those of all days.
     """
+    if listing is None and sales_feed.isStreaming:
+        names = F.broadcast(day_file_names(sales_feed.sparkSession, spec))
+        return sales_feed.drop("business_date").join(names, "file_name")
     if listing is None:
-        return sales_feed.join(F.broadcast(day_file_names(sales_feed.sparkSession, spec)), "file_name")
+        return sales_feed.withColumn("business_date", day_file_date("file_name", spec)).where(
+            F.col("business_date").isNotNull()
+        )
     names = listing.select(
         F.col("file_name").alias("_listed_name"), day_file_date("file_name", spec).alias("_listed_date")
     ).distinct()
@@ -77,13 +82,15 @@ def typed_feed(sales_feed: DataFrame, spec: ReconSpec = DEFAULT_SPEC, listing: D
     when a non-NULL measure text is not a plain decimal.
     """
     rows = day_file_rows(sales_feed, spec, listing)
-    # A column of its own, so that each text is tested once for both its value and the flag.
-    plain = {m.name: f"_plain_{m.name}" for m in spec.measures}
-    rows = rows.withColumns({plain[m.name]: is_plain_decimal(m.feed_column) for m in spec.measures})
-    measure_cols = [parse_measure(m.feed_column, spec, F.col(plain[m.name])).alias(m.feed_column) for m in spec.measures]
+    plain = {m.name: None for m in spec.measures}
+    if rows.isStreaming:
+        # A column of its own, so that each text is tested once for both its value and the flag.
+        rows = rows.withColumns({f"_plain_{m.name}": is_plain_decimal(m.feed_column) for m in spec.measures})
+        plain = {name: F.col(f"_plain_{name}") for name in plain}
+    measure_cols = [parse_measure(m.feed_column, spec, plain[m.name]).alias(m.feed_column) for m in spec.measures]
     invalid = F.lit(False)
     for m in spec.measures:
-        invalid = invalid | is_invalid_measure(m.feed_column, F.col(plain[m.name]))
+        invalid = invalid | is_invalid_measure(m.feed_column, plain[m.name])
     return rows.select(
         "business_date",
         "file_name",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from daytally.functions.dates import day_token, parse_period
 from daytally.functions.measures import is_invalid_measure, parse_measure
 from daytally.functions.requests import with_request_date
-from daytally.sources.feed import day_file_rows, settled_rows, typed_feed
+from daytally.sources.feed import day_file_names, typed_feed
 from tests.fixture_days import FEED_SCHEMA
 
 
@@ -32,13 +32,12 @@ def test_feed_rows_get_the_day_of_their_file(spark):
     names += ["Sales_Out_240605.csv", "Sales_Out_240605.csv", "Sales_Out_240605.CSV", "Sales_Out_240605.csv ", "Sales_Out_20240605.csv", None]
     df = spark.createDataFrame([(n,) for n in names], "file_name string")
     want = df.select("file_name", parse_period(day_token("file_name")).alias("business_date")).where("business_date IS NOT NULL")
-    assert sorted(map(tuple, day_file_rows(df).select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
+    assert sorted(map(tuple, df.join(day_file_names(spark), "file_name").select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
 
 
-def test_each_measure_text_is_tested_once(spark):
-    rows = settled_rows(typed_feed(spark.createDataFrame([], FEED_SCHEMA)))
-    sums = rows.groupBy("business_date").agg(F.sum("quantity"), F.sum("revenue"), F.count_if("invalid"))
-    assert sums._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") <= 2
+def test_a_stream_tests_each_measure_text_once(spark, tmp_path):
+    rows = typed_feed(spark.readStream.schema(FEED_SCHEMA).parquet(str(tmp_path)))
+    assert rows._jdf.queryExecution().analyzed().toString().count("RLIKE") == 2
 
 
 @pytest.mark.parametrize(
